@@ -49,14 +49,31 @@ class ReplayResult:
     * ``emitted`` - windows emitted in this run with ``emit_step`` and their
       merged partial aggregates.
     * ``pending`` - windows still open at the end, as partial aggregates.
-    * ``max_event_time`` - the largest event time seen so far (carry it to the
-      next run).
     """
 
     steps: DataFrame
     contributions: DataFrame
-    emitted: DataFrame
-    pending: DataFrame
+    decided: DataFrame
+    keys: list[str]
+    partials: list[str]
+
+    def persist(self) -> "ReplayResult":
+        """Keep the decided windows in memory when both outputs are written."""
+        self.decided = self.decided.persist()
+        return self
+
+    def unpersist(self) -> None:
+        self.decided.unpersist()
+
+    @property
+    def emitted(self) -> DataFrame:
+        group = [*self.keys, "window_start", "window_end"]
+        return self.decided.where(F.col("emit_step").isNotNull()).select(*group, "emit_step", *self.partials)
+
+    @property
+    def pending(self) -> DataFrame:
+        group = [*self.keys, "window_start", "window_end"]
+        return self.decided.where(F.col("emit_step").isNull()).select(*group, *self.partials)
 
 
 def _interval(seconds: int) -> Column:
@@ -160,9 +177,7 @@ def replay_watermark(
         .select(F.col("t").alias("window_end"), "emit_step")
     )
     decided = counted.join(emit_at, "window_end", "left")
-    emitted = decided.where(F.col("emit_step").isNotNull()).select(*group, "emit_step", *partials.keys())
-    pending = decided.where(F.col("emit_step").isNull()).select(*group, *partials.keys())
-    return ReplayResult(steps=steps, contributions=contributions, emitted=emitted, pending=pending)
+    return ReplayResult(steps=steps, contributions=contributions, decided=decided, keys=list(keys), partials=list(partials))
 
 
 # Mergeable parts of a window's mean fare and ride count.

@@ -94,8 +94,8 @@ MODEL_STORE_CURRENT_SAVES = """
 WITH ranked AS (
   SELECT *, count(*) OVER (PARTITION BY path) AS saves,
          row_number() OVER (PARTITION BY path ORDER BY saved_at DESC, model_id DESC) AS rn,
-         json_valid(metadata) AND json_type(metadata) = 'OBJECT' AS is_object,
-         json_extract_string(metadata, '$.paramMap.labelCol') AS label
+         CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.paramMap.labelCol') END AS label
   FROM model_store)
 SELECT path, saves, model_id AS current_model_id, saved_at AS current_saved_at,
        coalesce(is_object AND intercept IS NOT NULL AND coefficients IS NOT NULL

@@ -103,10 +103,12 @@ class WindowReplayWriter:
     def replay(self, spark: SparkSession, lines: DataFrame, epoch_id: int) -> ReplayResult:
         previous = latest_epoch(spark, self._clock, epoch_id)
         carry_windows, carry_max = None, None
+        self._carry_max = None
         if previous is not None:
             clock = spark.read.parquet(f"{self._clock}/epoch={previous}").first()
             carry_max = clock["max_event_time"] if clock else None
             carry_windows = spark.read.schema(self._state_schema()).parquet(f"{self._windows}/epoch={previous}")
+            self._carry_max = carry_max
         return replay_watermark(
             lines,
             self.partials,
@@ -122,8 +124,9 @@ class WindowReplayWriter:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         lines = self.prepare(batch).persist()
+        result = None
         try:
-            result = self.replay(spark, lines, epoch_id)
+            result = self.replay(spark, lines, epoch_id).persist()
             write_epoch(self.finish(result.emitted), self.sink, epoch_id)
             pending = result.pending.select(
                 *self.keys,
@@ -132,15 +135,14 @@ class WindowReplayWriter:
                 *[F.col(n).cast("double").alias(n) for n in self.partials],
             )
             write_epoch(pending, self._windows, epoch_id)
-            seen = result.steps.agg(F.max("max_event_time").alias("m")).first()["m"]
-            previous = latest_epoch(spark, self._clock, epoch_id)
-            if previous is not None:
-                before = spark.read.parquet(f"{self._clock}/epoch={previous}").first()["max_event_time"]
-                if seen is None or (before is not None and before > seen):
-                    seen = before
+            seen = lines.agg(F.max("event_time").alias("m")).first()["m"]
+            if self._carry_max is not None and (seen is None or self._carry_max > seen):
+                seen = self._carry_max
             clock = spark.createDataFrame([(1, seen)], "marker int, max_event_time timestamp")
             write_epoch(clock.coalesce(1), self._clock, epoch_id)
         finally:
+            if result is not None:
+                result.unpersist()
             lines.unpersist()
 
     def output(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
