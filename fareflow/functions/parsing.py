@@ -27,9 +27,16 @@ TIMESTAMP_PATTERN = (
 )
 
 
+# White space removed around values: space, tab, LF, VT, FF, CR.
+BLANKS = " \t\n\u000b\f\r"
+
+# The canonical ride time, yyyy-MM-dd HH:mm:ss (or with 'T'), parsed directly.
+CANONICAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(BLANKS))
 
 
 def parse_number(text: Column) -> Column:
@@ -55,6 +62,7 @@ def parse_event_time(text: Column) -> Column:
     depend on the session time zone.
     """
     t = strip_blanks(text)
+    canonical = F.concat(t, F.lit("Z")).try_cast("timestamp")
     date = F.regexp_extract(t, TIMESTAMP_PATTERN, 1)
     hm = F.regexp_extract(t, TIMESTAMP_PATTERN, 2)
     sec = F.regexp_extract(t, TIMESTAMP_PATTERN, 3)
@@ -66,4 +74,6 @@ def parse_event_time(text: Column) -> Column:
         F.when(sec == "", F.lit(":00")).otherwise(sec),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(t.rlike(TIMESTAMP_PATTERN), iso.try_cast("timestamp"))
+    return F.when(t.rlike(CANONICAL_TIME_PATTERN), canonical).when(
+        t.rlike(TIMESTAMP_PATTERN), iso.try_cast("timestamp")
+    )

@@ -22,7 +22,9 @@ returned as partial aggregates, so the next run can continue from them.
 
 The tables ordered without a partition key are the per-batch table (one
 row per arrival batch) and the distinct window ends; both grow with the
-time span of the feed, not with the number of rows.
+time span of the feed, not with the number of rows.  The batch table and
+the window table are written once to the session's checkpoint directory,
+because several later steps read them.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareflow.workspace import materialize
+
 # How a partial aggregate of a window merges with another one.
 MERGES = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -118,6 +122,7 @@ def replay_watermark(
     )
     order = Window.orderBy("step")
     prior = F.max("max_event_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # The batch table is read by every later step: materialize it once.
     steps = (
         per_step.unionByName(closing)
         .withColumn("watermark", F.greatest(prior, carry_ts) - delay)
@@ -126,6 +131,7 @@ def replay_watermark(
             F.coalesce(F.lag("watermark", 1).over(order), carry_ts - delay),
         )
     )
+    steps = materialize(steps, "arrival-batches")
 
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     timed = lines.where(F.col(time_col).isNotNull())
@@ -162,6 +168,8 @@ def replay_watermark(
         counted = counted.unionByName(carry_windows.select(*group, *partials.keys())).groupBy(*group).agg(
             *merged_aggs
         )
+    # Window ends and window values both come from this table: materialize it once.
+    counted = materialize(counted, "windows")
 
     ends = counted.select(F.col("window_end").alias("t")).distinct().select(
         "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("s")
@@ -169,10 +177,15 @@ def replay_watermark(
     marks = steps.where(F.col("watermark").isNotNull()).select(
         F.col("watermark").alias("t"), F.lit(1).alias("kind"), F.col("step").alias("s")
     )
-    following = Window.orderBy("t", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # The first batch whose watermark reaches a window end: a running minimum
+    # of batch ids, walking times downwards (a watermark equal to the end
+    # counts, so at equal times the batch comes first).
+    walk_down = Window.orderBy(F.col("t").desc(), F.col("kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     emit_at = (
         ends.unionByName(marks)
-        .withColumn("emit_step", F.min("s").over(following))
+        .withColumn("emit_step", F.min("s").over(walk_down))
         .where(F.col("kind") == 0)
         .select(F.col("t").alias("window_end"), "emit_step")
     )

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.calendar import hour_of_day, minute_of_hour
-from fareflow.functions.parsing import parse_event_time
 from fareflow.operators.regression import LinearModel
 from fareflow.operators.scoring import has_distance, score_fares
 from fareflow.operators.watermark import fare_partials, mean_of, replay_watermark
 from fareflow.plans.context import Inputs
 from fareflow.plans.model_jobs import fare_model_in_effect, trend_model_in_effect
 from fareflow.plans.scoring_jobs import fare_trend_batch
-from fareflow.sources.feed import decode_feed
+from fareflow.sources.feed import typed_feed
 from fareflow.streaming.epochs import write_epoch
 from fareflow.streaming.sources import (
     feed_file_stream,
@@ -103,8 +102,7 @@ def fare_deviation_stream_restart(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _timed_lines(batch: DataFrame) -> DataFrame:
-    decoded = decode_feed(batch).withColumn("event_time", parse_event_time(F.col("timestamp")))
-    return decoded.select("line_id", "batch_id", "event_time", "fare_amount")
+    return typed_feed(batch).select("line_id", "batch_id", "event_time", "fare_amount")
 
 
 WINDOW_SCHEMA = T.StructType(
@@ -222,7 +220,7 @@ def driver_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fare_model_in_effect(inputs)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        decoded = decode_feed(batch).withColumn("event_time", parse_event_time(F.col("timestamp")))
+        decoded = typed_feed(batch)
         predicted = model.predict(F.col("distance_km"))
         deviation = F.when(has_distance(), F.abs(F.col("fare_amount") - predicted))
         used = F.col("driver_id").isNotNull() & deviation.isNotNull() & ~F.isnan(deviation)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fareflow.functions.parsing import parse_event_time
 from fareflow.functions.rides import RIDE_FIELDS, decode_ride
+from fareflow.operators.projection import unnest_once
 
 FEED_SCHEMA = T.StructType(
     [
@@ -36,14 +37,17 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _typed_lines(feed: DataFrame, keep: list[str], with_time: bool) -> DataFrame:
+    decoded = feed.select(*keep, decode_ride(F.col("value")).alias("_ride"))
+    fields = [F.col(f"_ride.{name}").alias(name) for name in [*RIDE_FIELDS, "parse_ok"]]
+    if with_time:
+        fields.append(parse_event_time(F.col("_ride.timestamp")).alias("event_time"))
+    return unnest_once(decoded, keep, F.struct(*fields))
+
+
 def decode_feed(feed: DataFrame) -> DataFrame:
     """One row per line: delivery columns, the five ride fields, ``parse_ok``."""
-    decoded = feed.select(*FEED_KEYS, decode_ride(F.col("value")).alias("_ride"))
-    return decoded.select(
-        *FEED_KEYS,
-        *[F.col(f"_ride.{name}").alias(name) for name in RIDE_FIELDS],
-        F.col("_ride.parse_ok").alias("parse_ok"),
-    )
+    return _typed_lines(feed, FEED_KEYS, with_time=False)
 
 
 def _usable(c: Column) -> Column:
@@ -66,13 +70,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
     The raw ``value`` is kept so rejected lines can be quarantined as received.
     """
-    decoded = feed.select(*FEED_KEYS, "value", decode_ride(F.col("value")).alias("_ride"))
-    typed = decoded.select(
-        *FEED_KEYS,
-        "value",
-        *[F.col(f"_ride.{name}").alias(name) for name in RIDE_FIELDS],
-        F.col("_ride.parse_ok").alias("parse_ok"),
-    ).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    typed = _typed_lines(feed, [*FEED_KEYS, "value"], with_time=True)
     return typed.withColumn("reason", feed_reject_reason())
 
 
@@ -100,7 +98,12 @@ def rejected_feed(validated: DataFrame) -> DataFrame:
     )
 
 
+def typed_feed(feed: DataFrame) -> DataFrame:
+    """Decoded lines with their event time (null when not valid)."""
+    return _typed_lines(feed, FEED_KEYS, with_time=True)
+
+
 def timed_feed(feed: DataFrame) -> DataFrame:
     """Decoded lines that have a valid event time (fare may be null or NaN)."""
-    decoded = decode_feed(feed).withColumn("event_time", parse_event_time(F.col("timestamp")))
+    decoded = _typed_lines(feed, FEED_KEYS, with_time=True)
     return decoded.where(F.col("event_time").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareflow.operators.projection import unnest_once
 from fareflow.functions.parsing import (
     parse_driver,
     parse_event_time,
@@ -55,13 +56,13 @@ def read_history_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 def type_history(text: DataFrame) -> DataFrame:
     """Keep the five text columns and add ``driver, distance, fare, event_time``."""
-    return text.select(
-        *[F.col(c) for c in HISTORY_COLUMNS],
+    typed = F.struct(
         parse_driver(F.col("driver_id")).alias("driver"),
         parse_number(F.col("distance_km")).alias("distance"),
         parse_number(F.col("fare_amount")).alias("fare"),
         parse_event_time(F.col("timestamp")).alias("event_time"),
     )
+    return unnest_once(text, HISTORY_COLUMNS, typed)
 
 
 def _is_header() -> Column:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,3 +39,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Location of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the checkpoint directory and read it back.
+
+    Used where several later steps read the same intermediate result: it is
+    computed once, lineage is cut, and the copy lives on the shared,
+    durable checkpoint storage, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "fareflow-tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
