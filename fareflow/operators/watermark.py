@@ -31,7 +31,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,7 +95,7 @@ def replay_watermark(
     keys: Sequence[str] = (),
     pass_through: Sequence[str] = (),
     carry_windows: DataFrame | None = None,
-    carry_max: datetime | None = None,
+    carry_max: int | None = None,
     use_col: str | None = None,
 ) -> ReplayResult:
     """Apply the watermark rules to ``lines`` (all rows of one run).
@@ -104,12 +103,17 @@ def replay_watermark(
     ``partials`` maps an output name to ``(row-level expression, merge)``,
     where merge is ``sum``, ``max`` or ``min``; window values are built from
     these mergeable parts.  ``carry_windows`` and ``carry_max`` are the
-    ``pending`` windows and the largest event time of the previous run; the
+    ``pending`` windows and the largest event time (epoch microseconds) of
+    the previous run; the
     previous run ended with its closing batch, whose watermark is
     ``carry_max - delay``.  When ``use_col`` is given, rows where it is false
     advance the watermark but count in no window.
     """
-    carry_ts = F.lit(carry_max).cast("timestamp") if carry_max is not None else F.lit(None).cast("timestamp")
+    carry_ts = (
+        F.timestamp_micros(F.lit(int(carry_max)))
+        if carry_max is not None
+        else F.lit(None).cast("timestamp")
+    )
     delay = _interval(delay_seconds)
 
     per_step = lines.groupBy(F.col(step_col).alias("step")).agg(

@@ -106,7 +106,7 @@ class WindowReplayWriter:
         self._carry_max = None
         if previous is not None:
             clock = spark.read.parquet(f"{self._clock}/epoch={previous}").first()
-            carry_max = clock["max_event_time"] if clock else None
+            carry_max = clock["max_event_micros"] if clock else None
             carry_windows = spark.read.schema(self._state_schema()).parquet(f"{self._windows}/epoch={previous}")
             self._carry_max = carry_max
         return replay_watermark(
@@ -135,10 +135,10 @@ class WindowReplayWriter:
                 *[F.col(n).cast("double").alias(n) for n in self.partials],
             )
             write_epoch(pending, self._windows, epoch_id)
-            seen = lines.agg(F.max("event_time").alias("m")).first()["m"]
+            seen = lines.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
             if self._carry_max is not None and (seen is None or self._carry_max > seen):
                 seen = self._carry_max
-            clock = spark.createDataFrame([(1, seen)], "marker int, max_event_time timestamp")
+            clock = spark.createDataFrame([(1, seen)], "marker int, max_event_micros long")
             write_epoch(clock.coalesce(1), self._clock, epoch_id)
         finally:
             if result is not None:
