@@ -111,3 +111,90 @@ SELECT value, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS
        min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM ride_feed GROUP BY value HAVING count(*) > 1
 """
+
+TYPED_HISTORY_FIELDS = _TYPED_HISTORY + """
+SELECT trip_id, driver_id, distance_km, fare_amount, "timestamp", driver, distance, fare, event_time FROM typed
+"""
+
+ACCEPTED_HISTORY_RIDES = _TYPED_HISTORY + r"""
+SELECT lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS trip_id, driver AS driver_id,
+       distance AS distance_km, fare AS fare_amount, event_time
+FROM typed
+WHERE NOT coalesce(trip_id = 'trip_id' AND driver_id = 'driver_id' AND distance_km = 'distance_km'
+                   AND fare_amount = 'fare_amount' AND "timestamp" = 'timestamp', false)
+  AND trip_id IS NOT NULL AND regexp_replace(trip_id, '^\s+|\s+$', '', 'g') <> ''
+  AND event_time IS NOT NULL AND distance IS NOT NULL AND fare IS NOT NULL
+"""
+
+FARE_LINE_FIT_STATISTICS = _TYPED_HISTORY + """
+, rows AS (SELECT distance AS x, fare AS y FROM typed WHERE distance IS NOT NULL AND fare IS NOT NULL),
+line AS (SELECT coalesce(regr_slope(y, x), 0) AS b, avg(y) - coalesce(regr_slope(y, x), 0) * avg(x) AS a,
+                avg(y) AS my FROM rows)
+SELECT count(*) AS n, any_value(my) AS mean_fare,
+       sqrt(avg((y - a - b * x) * (y - a - b * x))) AS rmse, avg(abs(y - a - b * x)) AS mae,
+       CASE WHEN sum((y - my) * (y - my)) > 0
+            THEN 1 - sum((y - a - b * x) * (y - a - b * x)) / sum((y - my) * (y - my)) END AS r2
+FROM rows, line
+"""
+
+_TREND_PLANE = _TYPED_HISTORY + """
+, windows AS (
+  SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws, avg(fare) AS y
+  FROM timed GROUP BY 1),
+slots AS (SELECT hour(ws AT TIME ZONE 'UTC') AS h, minute(ws AT TIME ZONE 'UTC') AS m, y FROM windows),
+mom AS (
+  SELECT avg(h) AS mh, avg(m) AS mm, avg(y) AS my, var_pop(h) AS hh, var_pop(m) AS vm,
+         covar_pop(h, m) AS hm, covar_pop(h, y) AS hy, covar_pop(m, y) AS cy
+  FROM slots),
+plane AS (
+  SELECT (hy * vm - cy * hm) / (hh * vm - hm * hm) AS bh,
+         (cy * hh - hy * hm) / (hh * vm - hm * hm) AS bm, my, mh, mm
+  FROM mom)
+"""
+
+TREND_PLANE_OVER_HISTORY_WINDOWS = _TREND_PLANE + """
+SELECT term, coefficient FROM (SELECT my - bh * mh - bm * mm AS a, bh, bm FROM plane)
+CROSS JOIN LATERAL (VALUES ('intercept', a), ('hour_of_day', bh), ('minute_of_hour', bm)) v(term, coefficient)
+"""
+
+TREND_PLANE_PER_MINUTE_OF_DAY = _TREND_PLANE + """
+SELECT CAST(i // 60 AS INTEGER) AS hour_of_day, CAST(i % 60 AS INTEGER) AS minute_of_hour,
+       (my - bh * mh - bm * mm) + bh * (i // 60) + bm * (i % 60) AS predicted_avg_fare
+FROM plane, range(1440) t(i)
+"""
+
+HISTORY_WINDOW_SLOT_COVERAGE = _TYPED_HISTORY + """
+, windows AS (
+  SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws, avg(fare) AS y, count(*) AS n
+  FROM timed GROUP BY 1)
+SELECT CAST(hour(ws AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+       CAST(minute(ws AT TIME ZONE 'UTC') AS INTEGER) AS minute_of_hour,
+       count(*) AS windows, sum(n) AS rides, avg(y) AS mean_avg_fare, min(ws) AS first_start, max(ws) AS last_start
+FROM windows GROUP BY 1, 2
+"""
+
+STORED_FARE_MODEL_TERMS = """
+WITH cur AS (
+  SELECT * FROM model_store WHERE path = 'models/fare_model'
+  ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+SELECT term, coefficient, 'loaded' AS source FROM cur
+CROSS JOIN LATERAL (VALUES ('intercept', intercept), ('distance_km', coefficients[1])) v(term, coefficient)
+"""
+
+MODEL_STORE_PARAMETERS = """
+WITH parsed AS (SELECT * FROM model_store
+                WHERE CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' ELSE false END)
+SELECT model_id, path,
+       json_extract_string(metadata, '$.sparkVersion') AS spark_version,
+       json_extract_string(metadata, '$.uid') AS uid,
+       coalesce(json_extract_string(metadata, '$.paramMap.labelCol'), json_extract_string(metadata, '$.defaultParamMap.labelCol')) AS label_col,
+       coalesce(json_extract_string(metadata, '$.paramMap.featuresCol'), json_extract_string(metadata, '$.defaultParamMap.featuresCol')) AS features_col,
+       TRY_CAST(coalesce(json_extract_string(metadata, '$.paramMap.regParam'), json_extract_string(metadata, '$.defaultParamMap.regParam')) AS DOUBLE) AS reg_param,
+       TRY_CAST(coalesce(json_extract_string(metadata, '$.paramMap.elasticNetParam'), json_extract_string(metadata, '$.defaultParamMap.elasticNetParam')) AS DOUBLE) AS elastic_net_param,
+       TRY_CAST(coalesce(json_extract_string(metadata, '$.paramMap.fitIntercept'), json_extract_string(metadata, '$.defaultParamMap.fitIntercept')) AS BOOLEAN) AS fit_intercept,
+       coalesce(json_extract_string(metadata, '$.paramMap.solver'), json_extract_string(metadata, '$.defaultParamMap.solver')) AS solver,
+       coalesce(json_extract_string(metadata, '$.paramMap.loss'), json_extract_string(metadata, '$.defaultParamMap.loss')) AS loss,
+       CAST(len(coefficients) AS INTEGER) AS n_coefficients,
+       CAST(json_extract(metadata, '$.timestamp') AS BIGINT) AS saved_ms
+FROM parsed
+"""
