@@ -36,6 +36,20 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def utc_text(ts: Column) -> Column:
+    """UTC wall-clock text ``yyyy-MM-dd HH:mm:ss`` of a timestamp (fraction dropped)."""
+    m = _micros(ts)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    seconds = (F.pmod(m, F.lit(_MINUTE)) / F.lit(1_000_000)).cast("int")
+    return F.concat(
+        utc_date(ts).cast("string"),
+        F.lit(" "),
+        two(hour_of_day(ts)),
+        F.lit(":"),
+        two(minute_of_hour(ts)),
+        F.lit(":"),
+        two(seconds),
+    )

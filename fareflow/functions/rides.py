@@ -48,10 +48,31 @@ def decode_ride(value: Column) -> Column:
         F.from_json(value, "map<string,string>").isNotNull()
     )
     parse_ok = F.coalesce(is_object & value.rlike(r"\}\s*$"), F.lit(False))
-    fields = [F.when(parse_ok, parsed[name]).alias(name) for name in RIDE_FIELDS]
+    fields = []
+    for name in RIDE_FIELDS:
+        field = parsed[name]
+        if name in NUMBER_FIELDS:
+            field = _not_from_text(field, value, name)
+        fields.append(F.when(parse_ok, field).alias(name))
     return F.struct(*fields, parse_ok.alias("parse_ok"))
 
 
+# Measures, which must be JSON numbers.
+NUMBER_FIELDS = ("distance_km", "fare_amount")
+
+
+def _not_from_text(field: Column, value: Column, name: str) -> Column:
+    """Null for a measure sent as a quoted string.
+
+    The JSON reader turns any other string into null but reads the quoted
+    words ``"NaN"`` and ``"Infinity"`` as numbers; only a non-finite result
+    needs the check, so the line is searched for a quoted value only then.
+    """
+    non_finite = F.isnan(field) | (F.abs(field) == F.lit(float("inf")))
+    quoted = value.rlike('"' + name + r'"\s*:\s*"')
+    return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(field)
+
+
 def encode_ride(
     trip_id: Column,
     driver_id: Column,

@@ -105,6 +105,8 @@ def test_decoding_fields(spark):
         '{"trip_id": "x", "driver_id": 1.5, "Fare_Amount": 9, "zone": "東区 3", "surge": 1.2}',
         '{"driver_id": 3000000000}',
         "{}",
+        '{"distance_km": "NaN", "fare_amount": "Infinity"}',
+        '{"distance_km": NaN, "fare_amount": -Infinity}',
     ]
     rows = decode(spark, lines)
     assert rows[0]["parse_ok"] and rows[0]["trip_id"] == "T-1" and rows[0]["driver_id"] == 7
@@ -114,6 +116,8 @@ def test_decoding_fields(spark):
     assert rows[2]["parse_ok"] and rows[2]["driver_id"] is None and rows[2]["fare_amount"] is None
     assert rows[3]["parse_ok"] and rows[3]["driver_id"] is None
     assert rows[4]["parse_ok"] and rows[4]["trip_id"] is None
+    assert rows[5]["parse_ok"] and rows[5]["distance_km"] is None and rows[5]["fare_amount"] is None
+    assert rows[6]["distance_km"] != rows[6]["distance_km"] and rows[6]["fare_amount"] == float("-inf")
 
 
 def test_encode_then_decode_gives_the_ride_back(spark):

@@ -93,15 +93,35 @@ def test_iterative_fit_reaches_the_closed_form(spark):
     assert model.intercept == pytest.approx(exact.intercept, rel=1e-4)
 
 
-def test_huber_fit_resists_outliers(spark):
+def huber_minimum(x, y, eps=1.35):
+    """Joint minimizer of sum(s + H(r / s) * s) by alternating exact steps (the objective is convex)."""
+    design = np.column_stack([np.ones_like(x), x])
+    b, a = np.polyfit(x, y, 1)
+    s = np.std(y)
+    for _ in range(10000):
+        z = np.abs(y - a - b * x) / s
+        w = np.where(z <= eps, 1.0, eps / np.maximum(z, 1e-300))
+        a, b = np.linalg.solve(design.T @ (design * w[:, None]), design.T @ (w * y))
+        r = y - a - b * x
+        inlier = np.abs(r) <= eps * s
+        s_next = np.sqrt(np.sum(r[inlier] ** 2) / (len(y) - eps * eps * np.sum(~inlier)))
+        if abs(s_next - s) < 1e-14 * s:
+            break
+        s = s_next
+    return a, b, s
+
+
+def test_huber_fit_reaches_the_minimum(spark):
     rng = np.random.default_rng(7)
     x = rng.uniform(1, 30, 300)
     y = 2.5 + 2.0 * x + rng.normal(0, 1, 300)
     y[:15] *= 40
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     model, scale = fit_line_huber(df, "x", "y")
-    assert model.coefficients[0] == pytest.approx(2.0, abs=0.15)
-    assert scale > 0
+    a, b, s = huber_minimum(x, y)
+    assert model.intercept == pytest.approx(a, rel=1e-3)
+    assert model.coefficients[0] == pytest.approx(b, rel=1e-3)
+    assert scale == pytest.approx(s, rel=1e-3)
 
 
 def test_published_scores(spark):
