@@ -210,3 +210,25 @@ def trip_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("fare_amount").alias("max_fare"),
     )
     return per_trip.where(F.col("versions") >= 2)
+
+
+def zone_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rides per feed zone: count, mean fare, mean surge and mean fare per km.
+
+    The zone and surge are optional extra fields of a feed line; lines
+    without a zone form the row with a null zone.  Shows whether pricing
+    differs by zone, which the distance-only fare model cannot see.
+    """
+    validated = Inputs(spark, data_dir).feed_validated()
+    rides = validated.where(F.col("reason").isNull()).select(
+        F.get_json_object("value", "$.zone").alias("zone"),
+        F.get_json_object("value", "$.surge").try_cast("double").alias("surge"),
+        "fare_amount",
+        F.when(F.col("distance_km") > 0, F.col("fare_amount") / F.col("distance_km")).alias("per_km"),
+    )
+    return rides.groupBy("zone").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.avg("fare_amount").alias("mean_fare"),
+        F.avg("surge").alias("mean_surge"),
+        F.avg("per_km").alias("fare_per_km"),
+    )

@@ -116,3 +116,10 @@ def test_backfill_is_idempotent(spark, data_dir):
     again = stream_jobs.merge_window_corrections(table.drop("corrected"), scoring_jobs.fare_trend_batch(spark, data_dir))
     assert not any(r["corrected"] for r in again.collect())
     assert bag(again.drop("corrected")) == bag(table.drop("corrected"))
+
+
+def test_zone_profile_counts_every_accepted_line(spark, data_dir):
+    rows = feed_jobs.zone_fare_profile(spark, data_dir).collect()
+    accepted = accepted_feed(validate_feed(spark.read.parquet(table_path(data_dir, "ride_feed")))).count()
+    assert sum(r["rides"] for r in rows) == accepted
+    assert len({r["zone"] for r in rows}) == len(rows)
