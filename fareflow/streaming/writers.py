@@ -144,17 +144,54 @@ class FirstDeliveryWriter:
 class UpsertWriter:
     """Merges accepted lines into a rides table keyed by normalised trip id.
 
-    The table is versioned by epoch: version ``n`` is version ``n-1`` merged
-    with micro-batch ``n`` (the line with the larger line id wins, deliveries
-    add up), so replaying a micro-batch rebuilds the same version.
+    A micro-batch writes its own per-key merge (latest line, delivery count)
+    as a delta, so its cost follows the batch, not the table.  Every
+    ``compact_every`` epochs the deltas since the last base version are folded
+    into a new base.  The table is the latest base merged with the deltas
+    after it: per key, the line with the largest line id, and the deliveries
+    summed.  Each write replaces the output of its own epoch, so replaying a
+    micro-batch rebuilds the same delta and base.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, compact_every: int = 16):
         self.folder = folder
+        self.compact_every = compact_every
+
+    @property
+    def _deltas(self) -> str:
+        return f"{self.folder}/deltas"
 
     @property
-    def table(self) -> str:
-        return f"{self.folder}/table"
+    def _bases(self) -> str:
+        return f"{self.folder}/bases"
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        value = F.struct("line_id", "driver_id", "distance_km", "fare_amount", "event_time")
+        merged = rows.groupBy("trip_id").agg(
+            F.max_by(value, F.col("line_id")).alias("r"), F.sum("deliveries").alias("deliveries")
+        )
+        return merged.select("trip_id", "r.*", "deliveries")
+
+    def _table(self, spark, upto: int, base_before: int | None = None) -> DataFrame:
+        """The table as of epoch ``upto``: the latest base (below ``base_before``) plus later deltas."""
+        base_epoch = latest_epoch(spark, self._bases, upto + 1 if base_before is None else base_before)
+        deltas = spark.read.schema(
+            T.StructType(list(UPSERT_SCHEMA.fields) + [T.StructField("epoch", T.LongType())])
+        )
+        parts = []
+        if base_epoch is not None:
+            parts.append(spark.read.schema(UPSERT_SCHEMA).parquet(f"{self._bases}/epoch={base_epoch}"))
+        if latest_epoch(spark, self._deltas, upto + 1) is not None:
+            after = -1 if base_epoch is None else base_epoch
+            d = deltas.parquet(self._deltas).where((F.col("epoch") > after) & (F.col("epoch") <= upto))
+            parts.append(d.select(*UPSERT_SCHEMA.names))
+        if not parts:
+            return spark.createDataFrame([], UPSERT_SCHEMA)
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._merge(rows)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -167,22 +204,16 @@ class UpsertWriter:
             "event_time",
             F.lit(1).cast("long").alias("deliveries"),
         )
-        previous = latest_epoch(spark, self.table, epoch_id)
-        rows = accepted
-        if previous is not None:
-            old = spark.read.schema(UPSERT_SCHEMA).parquet(f"{self.table}/epoch={previous}")
-            rows = rows.unionByName(old)
-        value = F.struct("line_id", "driver_id", "distance_km", "fare_amount", "event_time")
-        merged = rows.groupBy("trip_id").agg(
-            F.max_by(value, F.col("line_id")).alias("r"), F.sum("deliveries").alias("deliveries")
-        )
-        write_epoch(merged.select("trip_id", "r.*", "deliveries"), self.table, epoch_id)
+        write_epoch(self._merge(accepted), self._deltas, epoch_id)
+        if epoch_id % self.compact_every == self.compact_every - 1:
+            # Built from earlier bases only, so a repeated epoch never reads its own half-written base.
+            write_epoch(self._table(spark, epoch_id, base_before=epoch_id), self._bases, epoch_id)
 
     def output(self, spark) -> DataFrame:
-        last = latest_epoch(spark, self.table, 2**62)
+        last = latest_epoch(spark, self._deltas, 2**62)
         if last is None:
             return spark.createDataFrame([], UPSERT_SCHEMA)
-        return spark.read.schema(UPSERT_SCHEMA).parquet(f"{self.table}/epoch={last}")
+        return self._table(spark, last)
 
 
 class HistoryLoadWriter:

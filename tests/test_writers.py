@@ -48,8 +48,9 @@ def test_first_delivery_over_parts(spark, feed, scratch):
     assert rows(writer.output(spark), ["trip_id", "line_id"]) == rows(first, ["trip_id", "line_id"])
 
 
-def test_upsert_over_parts(spark, feed, scratch):
-    writer = UpsertWriter(os.path.join(scratch, "upsert"))
+@pytest.mark.parametrize("compact_every", [1, 2, 16])
+def test_upsert_over_parts(spark, feed, scratch, compact_every):
+    writer = UpsertWriter(os.path.join(scratch, "upsert"), compact_every=compact_every)
     run_in_parts(writer, feed)
     accepted = accepted_feed(validate_feed(feed))
     key = F.lower(strip_blanks(F.col("trip_id")))
