@@ -129,3 +129,61 @@ def simulate_windows(lines, size=300, slide=60, delay=60):
             seen_max = max(times) if seen_max is None else max(seen_max, max(times))
         prev_mark = mark
     return emitted, dropped
+
+
+def simulate(lines, size=300, slide=60, delay=60, empty_after=None):
+    """Micro-batch rules over keyed rows, one batch at a time.
+
+    ``lines``: (line_id, batch_id, event_time or None, key, value or None, used).
+    Every row with an event time moves the watermark; only used rows count in
+    the windows of their key.  With ``empty_after``, an empty batch runs
+    after the last batch below it (a stop and restart).  Returns the emitted
+    windows {(key, start): (values, emitting step)} and the steps
+    [(step id, max event time, watermark, windows emitted)].
+    """
+    batches = sorted({row[1] for row in lines})
+    seq = []
+    for b in batches:
+        if empty_after is not None and seq and seq[-1][1] < empty_after <= b and not seq[-1][0]:
+            seq.append((True, seq[-1][1]))
+        seq.append((False, b))
+    seq.append((True, batches[-1] + 1))
+    by_batch = {}
+    for row in lines:
+        by_batch.setdefault(row[1], []).append(row)
+    state, emitted, steps = {}, {}, []
+    seen_max, prev_mark = None, None
+    for k, (empty, b) in enumerate(seq):
+        rows = [] if empty else by_batch[b]
+        mark = None if seen_max is None else seen_max - timedelta(seconds=delay)
+        late = prev_mark if k > 0 else None
+        for line_id, _, t, key, value, used in rows:
+            if t is None or not used:
+                continue
+            epoch = int(t.timestamp())
+            last = epoch - epoch % slide
+            for start in range(last - size + slide, last + 1, slide):
+                end = datetime.fromtimestamp(start + size, timezone.utc)
+                if late is not None and end <= late:
+                    continue
+                state.setdefault((key, start), []).append(value)
+        count = 0
+        for ks in sorted(state, key=lambda x: (x[1], str(x[0]))):
+            end = datetime.fromtimestamp(ks[1] + size, timezone.utc)
+            if mark is not None and end <= mark:
+                emitted[ks] = (state.pop(ks), b)
+                count += 1
+        times = [r[2] for r in rows if r[2] is not None]
+        batch_max = max(times) if times else None
+        if batch_max is not None:
+            seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+        steps.append((b, batch_max, mark, count))
+        prev_mark = mark
+    return emitted, steps
+
+
+def mean(values):
+    present = [v for v in values if v is not None]
+    if any(math.isnan(v) for v in present):
+        return float("nan")
+    return sum(present) / len(present) if present else None

@@ -74,3 +74,69 @@ def test_emission_batches_match_simulation(spark, data_dir, feed_rows):
     got = stream_jobs.window_emission_batches(spark, data_dir).collect()
     as_epoch = {int(r["window_start"].timestamp()): (r["emitted_batch_id"], r["rides_counted"]) for r in got}
     assert as_epoch == {s: (b, rides) for s, (_, rides, b) in emitted.items()}
+
+
+def _keyed(feed_rows):
+    return [(lid, b, t, None, fare, True) for lid, b, t, fare in _lines(feed_rows)]
+
+
+def _epoch(ts):
+    return int(ts.timestamp())
+
+
+def _check_means(got, emitted):
+    assert set(got) == set(emitted)
+    for k, (values, _) in emitted.items():
+        expected = brute.mean(values)
+        if expected is None:
+            assert got[k] is None
+        else:
+            assert same(got[k], expected) or math.isclose(got[k], expected, rel_tol=1e-9)
+
+
+def test_tumbling_stream_matches_simulation(spark, data_dir, feed_rows):
+    emitted, _ = brute.simulate(_keyed(feed_rows), size=300, slide=300)
+    rows = stream_jobs.tumbling_avg_stream(spark, data_dir).collect()
+    _check_means({(None, _epoch(r["window_start"])): r["avg_fare"] for r in rows}, emitted)
+    assert {(None, _epoch(r["window_start"])): r["n_rides"] for r in rows} == {
+        k: len(v) for k, (v, _) in emitted.items()
+    }
+
+
+def test_restart_matches_simulation_with_an_empty_batch(spark, data_dir, feed_rows):
+    emitted, _ = brute.simulate(_keyed(feed_rows), empty_after=stream_jobs.RESTART_BATCH)
+    rows = stream_jobs.fare_trend_stream_restart(spark, data_dir).collect()
+    _check_means({(None, _epoch(r["window_start"])): r["avg_fare"] for r in rows}, emitted)
+
+
+def test_watermark_progress_matches_simulation(spark, data_dir, feed_rows):
+    _, steps = brute.simulate(_keyed(feed_rows))
+    got = sorted(
+        (r["batch_id"], r["max_event_time"] and _epoch(r["max_event_time"]), r["watermark"] and _epoch(r["watermark"]), r["windows_emitted"])
+        for r in stream_jobs.watermark_progress(spark, data_dir).collect()
+    )
+    expected = [(b, m and _epoch(m), w and _epoch(w), n) for b, m, w, n in steps]
+    assert got == expected
+
+
+def test_driver_windows_match_simulation(spark, data_dir, feed_rows):
+    from fareflow.plans.context import Inputs
+    from fareflow.plans.model_jobs import fare_model_in_effect
+
+    model = fare_model_in_effect(Inputs(spark, data_dir, "brute"))
+    (b,), a = model.coefficients, model.intercept
+    lines = []
+    for r in feed_rows:
+        fields, _ = brute.decode(r["value"])
+        d, fare, driver = fields["distance_km"], fields["fare_amount"], fields["driver_id"]
+        dev = abs(fare - (a + b * d)) if brute.usable(d) and fare is not None else None
+        used = driver is not None and dev is not None and not math.isnan(dev)
+        lines.append((r["line_id"], r["batch_id"], brute.event_time(fields["timestamp"]), driver, dev, used))
+    emitted, _ = brute.simulate(lines, size=300, slide=300)
+    rows = stream_jobs.driver_deviation_stream(spark, data_dir).collect()
+    got = {(r["driver_id"], _epoch(r["window_start"])): r for r in rows}
+    assert set(got) == set(emitted)
+    for k, (values, _) in emitted.items():
+        assert got[k]["rides"] == len(values)
+        assert math.isclose(got[k]["max_deviation"], max(values), rel_tol=1e-12)
+        assert math.isclose(got[k]["mean_deviation"], sum(values) / len(values), rel_tol=1e-9)
