@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.sources.feed import read_feed_table, validate_feed
-from fareflow.sources.history import type_history, validate_history
+from fareflow.sources.history import TYPED_FIELDS, type_history, validate_history
 from fareflow.sources.model_store import ModelStore
 from fareflow.workspace import run_dir, table_path
 
@@ -28,8 +28,8 @@ class Inputs:
     def history_text(self) -> DataFrame:
         return self.spark.read.parquet(table_path(self.data_dir, "ride_history"))
 
-    def history_typed(self) -> DataFrame:
-        return type_history(self.history_text())
+    def history_typed(self, fields: tuple[str, ...] = TYPED_FIELDS) -> DataFrame:
+        return type_history(self.history_text(), fields)
 
     def history_validated(self) -> DataFrame:
         return validate_history(self.history_typed())

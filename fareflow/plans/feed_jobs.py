@@ -164,7 +164,7 @@ def hour_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per UTC hour in the history and in the feed, and their difference."""
     inputs = Inputs(spark, data_dir)
     hist = (
-        timed_fares(inputs.history_typed())
+        timed_fares(inputs.history_typed(("fare", "event_time")))
         .groupBy(hour_of_day(F.col("event_time")).alias("hour_of_day"))
         .agg(F.avg("fare_amount").alias("history_avg_fare"))
     )

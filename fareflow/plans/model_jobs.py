@@ -19,6 +19,10 @@ from fareflow.operators.windows import trend_training_rows, window_avg, with_slo
 from fareflow.plans.context import Inputs
 from fareflow.sources.feed import accepted_feed, decode_feed
 from fareflow.sources.history import fare_training_rows, timed_fares
+
+# Typed history fields each model reads.
+FARE_FIELDS = ("distance", "fare")
+TIMED_FIELDS = ("fare", "event_time")
 from fareflow.sources.model_store import (
     FARE_MODEL_PATH,
     TREND_MODEL_PATH,
@@ -50,12 +54,12 @@ def terms_frame(spark: SparkSession, model: LinearModel, **extra) -> DataFrame:
 
 def train_fare_model(inputs: Inputs) -> LinearModel:
     """Least-squares fare line on the valid history rows."""
-    return fit_line(fare_training_rows(inputs.history_typed()), "distance_km", "fare_amount")
+    return fit_line(fare_training_rows(inputs.history_typed(FARE_FIELDS)), "distance_km", "fare_amount")
 
 
 def train_trend_model(inputs: Inputs) -> LinearModel:
     """Least-squares trend plane on the tumbling-window training rows."""
-    rows = trend_training_rows(timed_fares(inputs.history_typed()))
+    rows = trend_training_rows(timed_fares(inputs.history_typed(TIMED_FIELDS)))
     return fit_plane(rows, "hour_of_day", "minute_of_hour", "avg_fare")
 
 
@@ -109,14 +113,14 @@ def trend_model_fit_or_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_iterative_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare line by L-BFGS under the saved limits (100 iterations, tolerance 1e-6)."""
-    rows = fare_training_rows(Inputs(spark, data_dir).history_typed())
+    rows = fare_training_rows(Inputs(spark, data_dir).history_typed(FARE_FIELDS))
     model, iterations = fit_line_iterative(rows, "distance_km", "fare_amount", max_iter=100, tol=1e-6)
     return terms_frame(spark, model, iterations=iterations)
 
 
 def fare_model_huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fare line robust to outlier fares: Huber loss, epsilon 1.35, with its scale."""
-    rows = fare_training_rows(Inputs(spark, data_dir).history_typed())
+    rows = fare_training_rows(Inputs(spark, data_dir).history_typed(FARE_FIELDS))
     model, scale = fit_line_huber(rows, "distance_km", "fare_amount", epsilon=1.35)
     terms = model.terms() + [("scale", scale)]
     return spark.createDataFrame(terms, TERMS_SCHEMA)
@@ -124,7 +128,7 @@ def fare_model_huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_model_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of the fare line over the rows it was trained on."""
-    rows = fare_training_rows(Inputs(spark, data_dir).history_typed())
+    rows = fare_training_rows(Inputs(spark, data_dir).history_typed(FARE_FIELDS))
     model = fit_line(rows, "distance_km", "fare_amount")
     return fit_summary(rows, model, "distance_km", "fare_amount")
 
@@ -147,7 +151,7 @@ def trend_slot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_model_retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the fare line on the history plus the accepted feed rides, and save it."""
     inputs = Inputs(spark, data_dir, "fare_model_retrain_with_feed")
-    history = fare_training_rows(inputs.history_typed())
+    history = fare_training_rows(inputs.history_typed(FARE_FIELDS))
     feed = accepted_feed(inputs.feed_validated()).select("distance_km", "fare_amount")
     model = fit_line(history.unionByName(feed), "distance_km", "fare_amount")
     inputs.model_store().save(FARE_MODEL_PATH, model)
@@ -157,7 +161,7 @@ def fare_model_retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFram
 def trend_model_retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the trend plane on windows of the history and accepted feed together, and save it."""
     inputs = Inputs(spark, data_dir, "trend_model_retrain_with_feed")
-    history = timed_fares(inputs.history_typed())
+    history = timed_fares(inputs.history_typed(TIMED_FIELDS))
     feed = accepted_feed(inputs.feed_validated()).select("event_time", "fare_amount")
     rows = trend_training_rows(history.unionByName(feed))
     model = fit_plane(rows, "hour_of_day", "minute_of_hour", "avg_fare")

@@ -54,14 +54,22 @@ def read_history_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return spark.read.options(**CSV_READ_OPTIONS).schema(HISTORY_TEXT_SCHEMA).csv(list(paths))
 
 
-def type_history(text: DataFrame) -> DataFrame:
-    """Keep the five text columns and add ``driver, distance, fare, event_time``."""
-    typed = F.struct(
-        parse_driver(F.col("driver_id")).alias("driver"),
-        parse_number(F.col("distance_km")).alias("distance"),
-        parse_number(F.col("fare_amount")).alias("fare"),
-        parse_event_time(F.col("timestamp")).alias("event_time"),
-    )
+TYPED_FIELDS = ("driver", "distance", "fare", "event_time")
+
+
+def type_history(text: DataFrame, fields: tuple[str, ...] = TYPED_FIELDS) -> DataFrame:
+    """Keep the five text columns and add the typed ``fields``.
+
+    The typed fields are ``driver, distance, fare, event_time``; a job that
+    needs only some of them names them, so the others are not parsed.
+    """
+    parsers = {
+        "driver": lambda: parse_driver(F.col("driver_id")),
+        "distance": lambda: parse_number(F.col("distance_km")),
+        "fare": lambda: parse_number(F.col("fare_amount")),
+        "event_time": lambda: parse_event_time(F.col("timestamp")),
+    }
+    typed = F.struct(*[parsers[name]().alias(name) for name in TYPED_FIELDS if name in fields])
     return unnest_once(text, HISTORY_COLUMNS, typed)
 
 
