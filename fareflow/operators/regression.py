@@ -14,7 +14,6 @@ distributed gradient aggregation).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -183,7 +182,3 @@ def fit_summary(df: DataFrame, model: LinearModel, x: str, y: str) -> DataFrame:
     return stats.select(
         F.col("n").cast("bigint").alias("n"), "mean_fare", "rmse", "mae", r2.alias("r2")
     )
-
-
-def is_finite(value: float | None) -> bool:
-    return value is not None and math.isfinite(value)
