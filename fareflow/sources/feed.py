@@ -45,9 +45,12 @@ def _typed_lines(feed: DataFrame, keep: list[str], with_time: bool) -> DataFrame
     return unnest_once(decoded, keep, F.struct(*fields))
 
 
-def decode_feed(feed: DataFrame) -> DataFrame:
-    """One row per line: delivery columns, the five ride fields, ``parse_ok``."""
-    return _typed_lines(feed, FEED_KEYS, with_time=False)
+def decode_feed(feed: DataFrame, keep_value: bool = False) -> DataFrame:
+    """One row per line: delivery columns, the five ride fields, ``parse_ok``.
+
+    With ``keep_value`` the raw line is kept too, for quarantining it as received.
+    """
+    return _typed_lines(feed, [*FEED_KEYS, "value"] if keep_value else FEED_KEYS, with_time=False)
 
 
 def _usable(c: Column) -> Column:

@@ -19,6 +19,7 @@ from fareflow.operators.scoring import FARE_DEVIATION_COLUMNS, has_distance, sco
 from fareflow.sources.feed import (
     ACCEPTED_COLUMNS,
     accepted_feed,
+    decode_feed,
     rejected_feed,
     validate_feed,
 )
@@ -85,7 +86,7 @@ class DeviationWriter:
         self.model = model
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        decoded = validate_feed(batch).persist()
+        decoded = decode_feed(batch, keep_value=True).persist()
         try:
             write_epoch(score_fares(decoded, self.model), f"{self.folder}/sink", epoch_id)
             bad = decoded.where(~has_distance()).select(

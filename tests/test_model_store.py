@@ -31,6 +31,7 @@ def at(day):
 
 @pytest.fixture
 def store(spark, scratch):
+    # Saves made up for the test, including a truncated metadata text and a tie on saved_at.
     rows = [
         (1, "models/fare_model", at(1), meta("fare_amount"), [1.5], 4.0),
         (2, "models/fare_model", at(3), meta("fare_amount"), [1.75], 3.0),

@@ -92,6 +92,7 @@ def decode(spark, values):
 
 
 def test_decoding_bad_lines(spark):
+    # Broken and non-object lines, made up for the test.
     rows = decode(spark, ["", "PING", "null", "[{\"trip_id\": \"a\"}]", "{\"trip_i", "{} junk", "keepalive"])
     for r in rows:
         assert r["parse_ok"] is False
@@ -99,6 +100,7 @@ def test_decoding_bad_lines(spark):
 
 
 def test_decoding_fields(spark):
+    # Ride lines with wrong types, odd spacing and extra fields, made up for the test.
     lines = [
         '  {"trip_id": "T-1", "driver_id": 7, "distance_km": 12.5, "fare_amount": NaN, "timestamp": "2024-03-01 10:00:30"} \r',
         '{"trip_id": 5, "driver_id": "7", "distance_km": "2.5", "fare_amount": 3, "timestamp": 1772488386}',

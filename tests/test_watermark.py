@@ -16,7 +16,8 @@ def t(hms: str) -> datetime:
     return datetime.fromisoformat(f"2024-03-01T{hms}")
 
 
-# Each scenario: list of batches, each a list of (event time or None, fare).
+# Scripted rides made up for the test.  Each scenario: list of batches, each a
+# list of (event time or None, fare).
 SCENARIO_A = [
     [("10:00:30", 10.0)],
     [("10:03:10", 20.0)],
