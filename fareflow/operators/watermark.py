@@ -20,11 +20,11 @@ watermark covers each window end.  A final empty batch closes the windows
 that the last watermark has passed.  Windows still open afterwards are
 returned as partial aggregates, so the next run can continue from them.
 
-The tables ordered without a partition key are the per-batch table (one
-row per arrival batch) and the distinct window ends; both grow with the
-time span of the feed, not with the number of rows.  The batch table and
-the window table are written once to the session's checkpoint directory,
-because several later steps read them.
+Running maxima and lookups are partitioned: by blocks of batch ids and by
+hour buckets of time; only the tables of block maxima and of hour buckets
+are ordered as a whole.  The batch table and the window table are written
+once to the session's checkpoint directory, because several later steps
+read them.
 """
 
 from __future__ import annotations
@@ -124,17 +124,7 @@ def replay_watermark(
         F.lit(None).cast("timestamp").alias("max_event_time"),
         F.lit(True).alias("closing"),
     )
-    order = Window.orderBy("step")
-    prior = F.max("max_event_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    # The batch table is read by every later step: materialize it once.
-    steps = (
-        per_step.unionByName(closing)
-        .withColumn("watermark", F.greatest(prior, carry_ts) - delay)
-        .withColumn(
-            "late_threshold",
-            F.coalesce(F.lag("watermark", 1).over(order), carry_ts - delay),
-        )
-    )
+    steps = _watermarks(per_step.unionByName(closing), carry_ts, delay)
     steps = materialize(steps, "arrival-batches")
 
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
@@ -175,26 +165,95 @@ def replay_watermark(
     # Window ends and window values both come from this table: materialize it once.
     counted = materialize(counted, "windows")
 
-    ends = counted.select(F.col("window_end").alias("t")).distinct().select(
-        "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("s")
+    emit_at = _first_step_reaching(
+        counted.select(F.col("window_end").alias("t")).distinct(),
+        steps.where(F.col("watermark").isNotNull()).select(F.col("watermark").alias("t"), F.col("step").alias("s")),
+    )
+    decided = counted.join(emit_at, "window_end", "left")
+    return ReplayResult(steps=steps, contributions=contributions, decided=decided, keys=list(keys), partials=list(partials))
+
+
+# Batches per block of the running-maximum scan.
+STEP_BLOCK = 1024
+
+# Width of the time buckets of the watermark lookup, in microseconds (one hour).
+TIME_BUCKET = 3600 * 1_000_000
+
+
+def _watermarks(per_step: DataFrame, carry_ts: Column, delay: Column) -> DataFrame:
+    """Add ``watermark`` and ``late_threshold`` to the per-batch table.
+
+    The watermark of a batch is the largest event time of the earlier
+    batches (and the carried one) minus the delay; the late threshold is the
+    watermark of the batch before.  The running maximum is a blocked scan:
+    within blocks of consecutive batch ids, and over the (much smaller) table
+    of block maxima; the previous batch is found through each batch's
+    successor.
+    """
+    blocked = per_step.withColumn("block", F.floor(F.col("step") / STEP_BLOCK))
+    blocks = blocked.groupBy("block").agg(
+        F.max("max_event_time").alias("block_max"), F.min("step").alias("block_first")
     )
-    marks = steps.where(F.col("watermark").isNotNull()).select(
-        F.col("watermark").alias("t"), F.lit(1).alias("kind"), F.col("step").alias("s")
+    block_order = Window.orderBy("block")
+    blocks = blocks.select(
+        "block",
+        F.max("block_max").over(block_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before_block"),
+        F.lead("block_first").over(block_order).alias("next_block_first"),
     )
-    # The first batch whose watermark reaches a window end: a running minimum
-    # of batch ids, walking times downwards (a watermark equal to the end
-    # counts, so at equal times the batch comes first).
-    walk_down = Window.orderBy(F.col("t").desc(), F.col("kind").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    in_block = Window.partitionBy("block").orderBy("step")
+    prior = F.greatest(
+        F.max("max_event_time").over(in_block.rowsBetween(Window.unboundedPreceding, -1)),
+        F.col("before_block"),
+        carry_ts,
     )
-    emit_at = (
-        ends.unionByName(marks)
-        .withColumn("emit_step", F.min("s").over(walk_down))
+    scanned = (
+        blocked.join(blocks, "block")
+        .withColumn("watermark", prior - delay)
+        .withColumn("next_step", F.coalesce(F.lead("step").over(in_block), F.col("next_block_first")))
+    )
+    previous = scanned.where(F.col("next_step").isNotNull()).select(
+        F.col("next_step").alias("step"), F.col("watermark").alias("previous_watermark")
+    )
+    return (
+        scanned.join(previous, "step", "left")
+        .withColumn("late_threshold", F.coalesce(F.col("previous_watermark"), carry_ts - delay))
+        .select("step", "max_event_time", "closing", "watermark", "late_threshold")
+    )
+
+
+def _first_step_reaching(ends: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each window end ``t``, the first batch ``s`` whose watermark is at or after it.
+
+    Watermarks never decrease from batch to batch, so the answer is the
+    smallest batch id among the watermarks at or after the end.  Ends and
+    watermarks are grouped into hour buckets: within a bucket, a running
+    minimum walking times downwards (at equal times the watermark comes
+    first, since it counts); when a bucket has no such watermark, the
+    smallest batch id of the later buckets, from the table of buckets.
+    """
+
+    def bucket() -> Column:
+        return F.floor(F.unix_micros("t") / F.lit(TIME_BUCKET))
+
+    rows = ends.select("t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("s")).unionByName(
+        marks.select("t", F.lit(1).alias("kind"), "s")
+    ).withColumn("bucket", bucket())
+    walk_down = (
+        Window.partitionBy("bucket")
+        .orderBy(F.col("t").desc(), F.col("kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    in_bucket = (
+        rows.withColumn("found", F.min("s").over(walk_down))
         .where(F.col("kind") == 0)
-        .select(F.col("t").alias("window_end"), "emit_step")
+        .select("t", "bucket", "found")
+    )
+    buckets = rows.groupBy("bucket").agg(F.min("s").alias("bucket_first"))
+    later = Window.orderBy(F.col("bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = buckets.select("bucket", F.min("bucket_first").over(later).alias("later_first"))
+    return in_bucket.join(after, "bucket").select(
+        F.col("t").alias("window_end"), F.coalesce("found", "later_first").alias("emit_step")
     )
-    decided = counted.join(emit_at, "window_end", "left")
-    return ReplayResult(steps=steps, contributions=contributions, decided=decided, keys=list(keys), partials=list(partials))
 
 
 # Mergeable parts of a window's mean fare and ride count.
