@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import hour_of_day, utc_date
@@ -11,6 +11,7 @@ from fareflow.operators.windows import window_aggregate, window_avg
 from fareflow.plans.context import Inputs
 from fareflow.sources.feed import accepted_feed, decode_feed, rejected_feed, timed_feed
 from fareflow.sources.history import accepted_history, timed_fares
+from fareflow.workspace import materialize
 
 
 def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +105,13 @@ def heavy_hitter_drivers_approx(spark: SparkSession, data_dir: str, share: float
     """Drivers with at least ``share`` of the accepted rides, with their ride counts.
 
     Counts are exact: one grouped count, combined per task before the
-    shuffle, so the result is exact at no more cost than a sketch would have;
-    the share is taken of the total over the per-driver table.
+    shuffle, so the result is exact at no more cost than a sketch would have.
+    The per-driver counts are written once; the total is summed from them.
     """
     rides = _accepted(spark, data_dir).where(F.col("driver_id").isNotNull())
-    counts = rides.groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rides"))
-    # The total over the per-driver table (one row per driver, not per ride).
-    total = F.sum("est_rides").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("est_rides") >= F.lit(share) * F.col("_total")).drop("_total")
+    counts = materialize(rides.groupBy("driver_id").agg(F.count(F.lit(1)).alias("est_rides")), "driver-counts")
+    total = counts.agg(F.sum("est_rides")).first()[0] or 0
+    return counts.where(F.col("est_rides") >= F.lit(share * total))
 
 
 def active_drivers_per_window_approx(spark: SparkSession, data_dir: str) -> DataFrame:
