@@ -24,13 +24,13 @@ def feed_file_stream(
 def feed_socket_stream(spark: SparkSession, host: str = "localhost", port: int = 9999) -> DataFrame:
     """Feed lines read live from a TCP text socket (no replay after a restart).
 
-    Lines get an arrival time and sequence so the same jobs can run on them;
-    the arrival batch is the minute of arrival.
+    Lines get an arrival time so the same jobs can run on them; the arrival
+    batch is the minute of arrival, and a socket gives no delivery offset.
     """
     lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
     received = F.current_timestamp()
     return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(None).cast("long").alias("line_id"),
         (F.unix_seconds(received) / 60).cast("long").alias("batch_id"),
         received.alias("received_at"),
         F.col("value"),
