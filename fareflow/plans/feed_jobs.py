@@ -234,3 +234,35 @@ def zone_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("surge").alias("mean_surge"),
         F.avg("per_km").alias("fare_per_km"),
     )
+
+
+def driver_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver, the fare line of the history against the fare line of the live feed.
+
+    Both sides are one grouped least-squares fit each (valid history rows;
+    accepted feed rides), joined on the driver; a driver present on one side
+    only has nulls for the other.  A large slope change flags a driver whose
+    pricing moved since the model was trained.
+    """
+    from fareflow.operators.regression import fit_line_by
+
+    inputs = Inputs(spark, data_dir)
+    typed = inputs.history_typed(("driver", "distance", "fare"))
+    history = typed.where(
+        F.col("driver").isNotNull() & F.col("distance").isNotNull() & F.col("fare").isNotNull()
+    ).select(F.col("driver").alias("driver_id"), F.col("distance").alias("x"), F.col("fare").alias("y"))
+    feed = _accepted(spark, data_dir).where(F.col("driver_id").isNotNull()).select(
+        "driver_id", F.col("distance_km").alias("x"), F.col("fare_amount").alias("y")
+    )
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        fits = fit_line_by(df, ["driver_id"], "x", "y")
+        return fits.select(
+            "driver_id",
+            F.col("rides").alias(f"{prefix}_rides"),
+            F.col("slope").alias(f"{prefix}_slope"),
+            F.col("intercept").alias(f"{prefix}_intercept"),
+        )
+
+    joined = side(history, "history").join(side(feed, "feed"), "driver_id", "full_outer")
+    return joined.withColumn("slope_change", F.col("feed_slope") - F.col("history_slope"))

@@ -123,3 +123,13 @@ def test_zone_profile_counts_every_accepted_line(spark, data_dir):
     accepted = accepted_feed(validate_feed(spark.read.parquet(table_path(data_dir, "ride_feed")))).count()
     assert sum(r["rides"] for r in rows) == accepted
     assert len({r["zone"] for r in rows}) == len(rows)
+
+
+def test_driver_drift_sides_equal_the_separate_fits(spark, data_dir):
+    drift = {r["driver_id"]: r for r in feed_jobs.driver_fare_drift(spark, data_dir).collect()}
+    history = {r["driver_id"]: r for r in history_jobs.driver_fare_models(spark, data_dir).collect()}
+    assert {d for d, r in drift.items() if r["history_rides"] is not None} == set(history)
+    for d, r in history.items():
+        assert drift[d]["history_rides"] == r["rides"]
+        assert drift[d]["history_slope"] == pytest.approx(r["slope"])
+        assert drift[d]["history_intercept"] == pytest.approx(r["intercept"])
