@@ -53,12 +53,13 @@ class LinearModel:
 def line_fit_columns(x: str, y: str) -> list[Column]:
     """Aggregates giving ``rides, slope, intercept`` of ``y ~ x`` per group.
 
+    Rows where ``x`` or ``y`` is null are not used (both must be null together).
     When ``x`` does not vary the slope is 0 and the intercept is the mean of y.
     """
     vx = F.var_pop(x)
     slope = F.when(vx > 0, F.covar_pop(x, y) / vx).otherwise(F.lit(0.0))
     return [
-        F.count(F.lit(1)).alias("rides"),
+        F.count(x).alias("rides"),
         slope.alias("slope"),
         (F.avg(y) - slope * F.avg(x)).alias("intercept"),
     ]
@@ -70,8 +71,12 @@ def fit_line_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame
 
 
 def fit_line(df: DataFrame, x: str, y: str) -> LinearModel:
-    """Least-squares line ``y = intercept + slope * x`` over all rows."""
-    row = df.agg(*line_fit_columns(x, y)).first()
+    """Least-squares line ``y = intercept + slope * x`` over the rows where both are set.
+
+    Rows where ``x`` and ``y`` are null are counted as excluded in the same
+    pass (``extras``: ``rows`` used, ``excluded``).
+    """
+    row = df.agg(*line_fit_columns(x, y), F.count(F.lit(1)).alias("seen")).first()
     if row is None or row["rides"] == 0:
         raise ValueError("training dataset is empty")
     return LinearModel(
@@ -79,7 +84,7 @@ def fit_line(df: DataFrame, x: str, y: str) -> LinearModel:
         coefficients=(float(row["slope"]),),
         intercept=float(row["intercept"]),
         label=y,
-        extras={"rows": int(row["rides"])},
+        extras={"rows": int(row["rides"]), "excluded": int(row["seen"] - row["rides"])},
     )
 
 

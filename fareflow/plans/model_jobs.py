@@ -18,7 +18,7 @@ from fareflow.operators.scoring import has_distance
 from fareflow.operators.windows import trend_training_rows, window_avg, with_slot_features
 from fareflow.plans.context import Inputs
 from fareflow.sources.feed import accepted_feed, decode_feed
-from fareflow.sources.history import fare_training_rows, timed_fares
+from fareflow.sources.history import fare_training_candidates, fare_training_rows, timed_fares
 
 # Typed history fields each model reads.
 FARE_FIELDS = ("distance", "fare")
@@ -54,7 +54,7 @@ def terms_frame(spark: SparkSession, model: LinearModel, **extra) -> DataFrame:
 
 def train_fare_model(inputs: Inputs) -> LinearModel:
     """Least-squares fare line on the valid history rows."""
-    return fit_line(fare_training_rows(inputs.history_typed(FARE_FIELDS)), "distance_km", "fare_amount")
+    return fit_line(fare_training_candidates(inputs.history_typed(FARE_FIELDS)), "distance_km", "fare_amount")
 
 
 def train_trend_model(inputs: Inputs) -> LinearModel:

@@ -121,6 +121,18 @@ def fare_training_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def fare_training_candidates(typed: DataFrame) -> DataFrame:
+    """Every history row, with distance and fare both null unless both are valid.
+
+    A fit over these rows uses the valid ones and counts the others as
+    excluded in the same pass.
+    """
+    valid = F.col("distance").isNotNull() & F.col("fare").isNotNull()
+    return typed.select(
+        F.when(valid, F.col("distance")).alias("distance_km"), F.when(valid, F.col("fare")).alias("fare_amount")
+    )
+
+
 def timed_fares(typed: DataFrame) -> DataFrame:
     """History rows with a valid fare and event time."""
     return typed.where(F.col("fare").isNotNull() & F.col("event_time").isNotNull()).select(

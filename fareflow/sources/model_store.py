@@ -155,6 +155,11 @@ class ModelStore:
             "paramMap": {"featuresCol": "features", "labelCol": model.label},
             "defaultParamMap": DEFAULT_PARAMS,
         }
+        if "rows" in model.extras:
+            # Training rows used and, when known, rows excluded as invalid.
+            metadata["trainingSummary"] = {
+                k: int(v) for k, v in model.extras.items() if k in ("rows", "excluded")
+            }
         row = (
             model_id,
             path,

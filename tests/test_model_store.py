@@ -80,3 +80,18 @@ def test_params(store):
     assert got[1]["reg_param"] == 0.0 and got[1]["fit_intercept"] is True and got[1]["solver"] == "auto"
     assert got[4]["n_coefficients"] is None and got[3]["n_coefficients"] == 2
     assert got[1]["saved_ms"] == 1761114434968 and got[1]["spark_version"] == "4.0.1"
+
+
+def test_training_save_records_used_and_excluded_rows(spark, data_root):
+    from fareflow.plans.context import Inputs
+    from fareflow.plans.model_jobs import FARE_FIELDS, train_fare_model
+
+    inputs = Inputs(spark, f"{data_root}/odd", "training-counts")
+    model = train_fare_model(inputs)
+    typed = inputs.history_typed(FARE_FIELDS)
+    valid = typed.where("distance IS NOT NULL AND fare IS NOT NULL").count()
+    assert model.extras == {"rows": valid, "excluded": typed.count() - valid}
+    store = inputs.model_store()
+    store.save("models/fare_model", model)
+    saved = json.loads(store.current("models/fare_model")["metadata"])
+    assert saved["trainingSummary"] == model.extras
