@@ -44,7 +44,9 @@ def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("parse_ok") & F.col("fare_amount").isNull()).alias("null_fare"),
         F.count_if(F.col("reason").isNull() & (_delay_seconds() > 60)).alias("late"),
     )
-    first_of_value = validated.groupBy("value").agg(
+    # Values are grouped by their SHA-256 digest: 32 bytes cross the network
+    # per line instead of the whole line.
+    first_of_value = validated.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(
         F.min_by("batch_id", "line_id").alias("batch_id")
     )
     firsts = first_of_value.groupBy("batch_id").agg(F.count(F.lit(1)).alias("firsts"))

@@ -140,3 +140,23 @@ def test_driver_windows_match_simulation(spark, data_dir, feed_rows):
         assert got[k]["rides"] == len(values)
         assert math.isclose(got[k]["max_deviation"], max(values), rel_tol=1e-12)
         assert math.isclose(got[k]["mean_deviation"], sum(values) / len(values), rel_tol=1e-9)
+
+
+def test_batch_quality_matches_python_counts(spark, data_dir, feed_rows):
+    expected = {}
+    first_of_value = {}
+    for r in sorted(feed_rows, key=lambda r: r["line_id"]):
+        fields, ok = brute.decode(r["value"])
+        reason = brute.reject_reason(r["value"])
+        t = brute.event_time(fields["timestamp"])
+        late = reason is None and r["received_at"].timestamp() - t.timestamp() > 60
+        repeated = r["value"] in first_of_value
+        first_of_value.setdefault(r["value"], r["line_id"])
+        e = expected.setdefault(r["batch_id"], [0, 0, 0, 0, 0, 0])
+        for i, flag in enumerate([True, ok, reason is None, ok and fields["fare_amount"] is None, repeated, late]):
+            e[i] += int(bool(flag))
+    got = {
+        r["batch_id"]: [r["lines"], r["parsed"], r["accepted"], r["null_fare"], r["repeated"], r["late"]]
+        for r in feed_jobs.feed_batch_quality(spark, data_dir).collect()
+    }
+    assert got == expected
