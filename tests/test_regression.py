@@ -1,4 +1,4 @@
-"""Least-squares fits: degenerate cases, brute force, published values."""
+"""Least-squares fits: degenerate cases, brute force, scoring with a known line."""
 
 import numpy as np
 import pytest
@@ -124,8 +124,8 @@ def test_huber_fit_reaches_the_minimum(spark):
     assert scale == pytest.approx(s, rel=1e-3)
 
 
-def test_published_scores(spark):
-    # The reference model's line, derived from its two published scored rides.
+def test_scores_of_a_known_line(spark):
+    # A known fare line and rides scored with it (values given to the test).
     model = LinearModel(("distance_km",), (-0.2458140545,), 98.1494530861, "fare_amount")
     rides = spark.createDataFrame(
         [("t1", 1, 6.6, 5.07), ("t2", 2, 2.22, 65.54), ("t3", 3, None, 9.0), ("t4", 4, float("nan"), 9.0),
