@@ -4,8 +4,8 @@ For sources that deliver lines as they arrive (a text socket, a message
 queue), each Spark micro-batch is one arrival batch, so Spark's own
 event-time machinery applies the watermark rules: ``withWatermark`` on the
 event time and a windowed aggregation in append mode, with window state in
-the state store.  Both jobs append to a Parquet folder and checkpoint their
-progress.
+the state store.  Both jobs append to a Parquet folder (or print to the
+console when no folder is given) and checkpoint their progress.
 """
 
 from __future__ import annotations
@@ -21,27 +21,27 @@ from fareflow.streaming.sources import feed_socket_stream
 from fareflow.streaming.windows import native_window_stream
 
 
-def _append(df: DataFrame, sink: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def _append(df: DataFrame, sink: str | None, checkpoint: str, once: bool) -> StreamingQuery:
+    """Append to a Parquet folder, or print each micro-batch untruncated when ``sink`` is None."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    if sink is None:
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.format("parquet").option("path", sink)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def start_fare_deviation(
-    lines: DataFrame, model: LinearModel, sink: str, checkpoint: str, once: bool = False
+    lines: DataFrame, model: LinearModel, sink: str | None, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Score each arriving ride line with the fare model and append it with its deviation."""
     return _append(score_fares(decode_feed(lines), model), sink, checkpoint, once)
 
 
 def start_fare_trend(
-    lines: DataFrame, model: LinearModel, sink: str, checkpoint: str, once: bool = False
+    lines: DataFrame, model: LinearModel, sink: str | None, checkpoint: str, once: bool = False
 ) -> StreamingQuery:
     """Append each 5-minute window sliding by 1 minute, once closed, with its trend prediction."""
     timed = typed_feed(lines).select("event_time", "fare_amount")

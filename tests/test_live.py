@@ -66,3 +66,13 @@ def test_live_deviation_scores_every_ride_line(spark, scratch):
     fares = sorted(f for batch in SCENARIO_A for _, f in batch)
     assert sorted(r["fare_amount"] for r in rows) == fares
     assert all(r["predicted_fare"] == 7.0 and r["deviation"] == abs(r["fare_amount"] - 7.0) for r in rows)
+
+
+def test_live_deviation_can_print_to_the_console(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(landing, SCENARIO_A[:2])
+    model = LinearModel(("distance_km",), (1.5,), 4.0, "fare_amount")
+    query = start_fare_deviation(stream(spark, landing), model, None, os.path.join(scratch, "ck"), once=True)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 4
