@@ -20,7 +20,7 @@ from fareflow.operators.scoring import has_distance
 from fareflow.operators.watermark import fare_partials, mean_of, replay_watermark
 from fareflow.plans.context import Inputs
 from fareflow.plans.model_jobs import fare_model_in_effect, trend_model_in_effect
-from fareflow.plans.scoring_jobs import fare_trend_batch
+from fareflow.plans.scoring_jobs import trend_windows
 from fareflow.sources.feed import typed_feed
 from fareflow.streaming.epochs import write_epoch
 from fareflow.streaming.sources import (
@@ -332,10 +332,11 @@ def trend_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     its own output changes nothing.
     """
     inputs = Inputs(spark, data_dir, "trend_window_backfill")
-    writer = trend_writer(inputs.run, trend_model_in_effect(inputs))
+    model = trend_model_in_effect(inputs)
+    writer = trend_writer(inputs.run, model)
     drain(_feed(inputs), writer, f"{inputs.run}/checkpoint")
     streamed = writer.output(spark, TREND_SCHEMA)
-    merged = merge_window_corrections(streamed, fare_trend_batch(spark, data_dir))
+    merged = merge_window_corrections(streamed, trend_windows(inputs, model))
     write_epoch(merged, f"{inputs.run}/window_table", 1)
     return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{inputs.run}/window_table/epoch=1")
 
