@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators.regression import LinearModel
 from fareflow.operators.scoring import predict_trend, score_fares
-from fareflow.sources.feed import decode_feed, typed_feed
+from fareflow.sources.feed import ACCEPTED_COLUMNS, accepted_feed, decode_feed, typed_feed, validate_feed
 from fareflow.streaming.sources import feed_socket_stream
 from fareflow.streaming.windows import native_window_stream
 
@@ -68,3 +68,42 @@ def start_socket_jobs(
         feed_socket_stream(spark, host, port), trend_model, f"{folder}/trend", f"{folder}/trend-checkpoint"
     )
     return deviation, trend
+
+
+FIRST_DELIVERY_SCHEMA = (
+    "line_id long, batch_id long, received_at timestamp, trip_id string, driver_id int, "
+    "distance_km double, fare_amount double, event_time timestamp"
+)
+
+
+def _first_delivery(key, rows, state):
+    """Emit a trip's accepted line with the smallest line id, once; remember the trip."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    first = None
+    for part in rows:
+        candidate = part.loc[part["line_id"].idxmin()]
+        if first is None or candidate["line_id"] < first["line_id"]:
+            first = candidate
+    state.update((True,))
+    yield pd.DataFrame([first])
+
+
+def start_first_delivery(lines: DataFrame, sink: str | None, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Append each trip's first accepted delivery once; later deliveries are dropped.
+
+    The trips already emitted are kept in the state store (one flag per trip,
+    checkpointed with the query), so each micro-batch looks up only its own
+    trips.  Within a micro-batch the line with the smallest line id wins.
+    """
+    accepted = accepted_feed(validate_feed(lines)).select(*ACCEPTED_COLUMNS)
+    firsts = accepted.groupBy("trip_id").applyInPandasWithState(
+        _first_delivery,
+        outputStructType=FIRST_DELIVERY_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
+    return _append(firsts, sink, checkpoint, once)
