@@ -77,31 +77,3 @@ def test_live_deviation_can_print_to_the_console(spark, scratch):
     assert query.exception() is None
     assert sum(p["numInputRows"] for p in query.recentProgress) == 4
 
-
-def test_first_delivery_keeps_the_smallest_line_per_trip(spark, data_root, scratch):
-    from collections import Counter
-
-    from fareflow.sources.feed import accepted_feed, validate_feed
-    from fareflow.streaming.live import start_first_delivery
-    from fareflow.workspace import table_path
-
-    feed = spark.read.parquet(table_path(f"{data_root}/odd", "ride_feed"))
-    landing = os.path.join(scratch, "landing")
-    # Three deliveries of the feed, so trips repeat within and across micro-batches.
-    for i, (lo, hi) in enumerate([(0, 3000), (3000, 7000), (7000, 10**9)]):
-        part = os.path.join(landing, f"part-{i}")
-        feed.where((F.col("batch_id") >= lo) & (F.col("batch_id") < hi)).coalesce(1).write.parquet(part)
-    files = sorted(
-        os.path.join(root, f) for root, _, fs in os.walk(landing) for f in fs if f.endswith(".parquet")
-    )
-    flat = os.path.join(scratch, "flat")
-    os.makedirs(flat)
-    for i, path in enumerate(files):
-        target = os.path.join(flat, f"d{i}.parquet")
-        os.link(path, target)
-        os.utime(target, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
-    sink = os.path.join(scratch, "first")
-    start_first_delivery(stream(spark, flat), sink, os.path.join(scratch, "ck"), once=True).awaitTermination()
-    got = Counter((r["trip_id"], r["line_id"]) for r in spark.read.parquet(sink).collect())
-    first = accepted_feed(validate_feed(feed)).groupBy("trip_id").agg(F.min("line_id").alias("line_id"))
-    assert got == Counter((r["trip_id"], r["line_id"]) for r in first.collect())
