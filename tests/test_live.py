@@ -5,7 +5,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from fareflow.operators.regression import LinearModel
 from fareflow.sources.feed import FEED_SCHEMA
