@@ -198,3 +198,77 @@ SELECT model_id, path,
        CAST(json_extract(metadata, '$.timestamp') AS BIGINT) AS saved_ms
 FROM parsed
 """
+
+# Accepted feed lines: a JSON object with a trip id, a valid event time
+# (rules as for the history), and JSON numbers for distance and fare.
+# (Lines with a bare NaN are not JSON to DuckDB; they are rejected either way.)
+_ACCEPTED_FEED = r"""
+WITH lines AS (
+  SELECT line_id, batch_id, received_at, value,
+         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+  FROM ride_feed),
+fields AS (
+  SELECT line_id, batch_id, received_at,
+    CASE WHEN json_type(value, '$.trip_id') = 'VARCHAR' THEN json_extract_string(value, '$.trip_id')
+         WHEN json_type(value, '$.trip_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(value, '$.trip_id')::VARCHAR END AS trip_id,
+    CASE WHEN json_type(value, '$.driver_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract(value, '$.driver_id')::VARCHAR AS INTEGER) END AS driver_id,
+    CASE WHEN json_type(value, '$.distance_km') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract(value, '$.distance_km')::DOUBLE END AS distance_km,
+    CASE WHEN json_type(value, '$.fare_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract(value, '$.fare_amount')::DOUBLE END AS fare_amount,
+    CASE WHEN json_type(value, '$.timestamp') = 'VARCHAR' THEN json_extract_string(value, '$.timestamp')
+         WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(value, '$.timestamp')::VARCHAR END AS ts
+  FROM lines WHERE is_object),
+timed AS (
+  SELECT *, regexp_replace(ts, '^\s+|\s+$', '', 'g') AS ts_t FROM fields),
+parts AS (
+  SELECT *,
+    regexp_matches(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AS ok,
+    regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 1) AS g1,
+    regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 2) AS g2,
+    regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 3) AS g3,
+    regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 4) AS g4
+  FROM timed),
+accepted AS (
+  SELECT line_id, batch_id, received_at, trip_id, driver_id, distance_km, fare_amount,
+    TRY_CAST(g1 || 'T' || coalesce(nullif(g2, ''), '00:00') || coalesce(nullif(g3, ''), ':00')
+             || coalesce(nullif(g4, ''), 'Z') AS TIMESTAMPTZ) AS event_time
+  FROM parts WHERE ok),
+rides AS (
+  SELECT *, to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws,
+         hour(event_time AT TIME ZONE 'UTC') AS h
+  FROM accepted
+  WHERE trip_id IS NOT NULL AND event_time IS NOT NULL
+    AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+    AND fare_amount IS NOT NULL AND NOT isnan(fare_amount))
+"""
+
+FEED_DELAY_PER_HOUR = _ACCEPTED_FEED + """
+SELECT CAST(h AS INTEGER) AS hour_of_day, count(*) AS lines,
+       avg((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS mean_delay_s,
+       max((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS max_delay_s,
+       count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_time)) / 1e6 > 60) AS late_lines
+FROM rides GROUP BY 1
+"""
+
+FEED_DEMAND_PER_WINDOW = _ACCEPTED_FEED + """
+SELECT ws AS window_start, count(*) AS rides, count(DISTINCT trip_id) AS distinct_trips,
+       count(DISTINCT driver_id) AS active_drivers, avg(fare_amount) AS avg_fare
+FROM rides GROUP BY 1
+"""
+
+FEED_DRIVER_WINDOW_MEANS = _ACCEPTED_FEED + """
+SELECT driver_id, ws AS window_start, count(*) AS rides, avg(fare_amount) AS avg_fare
+FROM rides WHERE driver_id IS NOT NULL GROUP BY 1, 2
+"""
+
+FEED_DRIVERS_PER_WINDOW = _ACCEPTED_FEED + """
+SELECT ws AS window_start, count(*) AS rides, count(DISTINCT driver_id) AS active_drivers
+FROM rides WHERE driver_id IS NOT NULL GROUP BY 1
+"""
+
+FEED_DRIVERS_WITH_ONE_PERCENT = _ACCEPTED_FEED + """
+, counts AS (SELECT driver_id, count(*) AS est_rides FROM rides WHERE driver_id IS NOT NULL GROUP BY 1)
+SELECT driver_id, est_rides FROM counts WHERE est_rides >= 0.01 * (SELECT sum(est_rides) FROM counts)
+"""
