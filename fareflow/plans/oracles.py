@@ -272,3 +272,20 @@ FEED_DRIVERS_WITH_ONE_PERCENT = _ACCEPTED_FEED + """
 , counts AS (SELECT driver_id, count(*) AS est_rides FROM rides WHERE driver_id IS NOT NULL GROUP BY 1)
 SELECT driver_id, est_rides FROM counts WHERE est_rides >= 0.01 * (SELECT sum(est_rides) FROM counts)
 """
+
+STORED_FARE_MODELS_ON_FEED = _ACCEPTED_FEED + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY saved_at DESC, model_id DESC) AS rn,
+         CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' ELSE false END AS is_object,
+         CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.paramMap.labelCol') END AS label
+  FROM model_store),
+candidates AS (
+  SELECT path, model_id, coefficients[1] AS b, intercept AS a FROM ranked
+  WHERE rn = 1 AND is_object AND label = 'fare_amount' AND len(coefficients) = 1 AND intercept IS NOT NULL),
+scored AS (
+  SELECT path, model_id, count(*) AS rides,
+         avg(abs(fare_amount - (a + b * distance_km))) AS mae,
+         sqrt(avg((fare_amount - (a + b * distance_km)) * (fare_amount - (a + b * distance_km)))) AS rmse
+  FROM candidates, rides GROUP BY path, model_id)
+SELECT path, model_id, rides, mae, rmse, CAST(row_number() OVER (ORDER BY mae, path) AS INTEGER) AS rank FROM scored
+"""
