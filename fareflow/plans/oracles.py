@@ -207,7 +207,7 @@ WITH lines AS (
   SELECT line_id, batch_id, received_at, value,
          CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
   FROM ride_feed),
-fields AS (
+feed_fields AS (
   SELECT line_id, batch_id, received_at,
     CASE WHEN json_type(value, '$.trip_id') = 'VARCHAR' THEN json_extract_string(value, '$.trip_id')
          WHEN json_type(value, '$.trip_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(value, '$.trip_id')::VARCHAR END AS trip_id,
@@ -220,21 +220,21 @@ fields AS (
     CASE WHEN json_type(value, '$.timestamp') = 'VARCHAR' THEN json_extract_string(value, '$.timestamp')
          WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(value, '$.timestamp')::VARCHAR END AS ts
   FROM lines WHERE is_object),
-timed AS (
-  SELECT *, regexp_replace(ts, '^\s+|\s+$', '', 'g') AS ts_t FROM fields),
-parts AS (
+feed_timed AS (
+  SELECT *, regexp_replace(ts, '^\s+|\s+$', '', 'g') AS ts_t FROM feed_fields),
+feed_parts AS (
   SELECT *,
     regexp_matches(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$') AS ok,
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 1) AS g1,
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 2) AS g2,
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 3) AS g3,
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 4) AS g4
-  FROM timed),
+  FROM feed_timed),
 accepted AS (
   SELECT line_id, batch_id, received_at, trip_id, driver_id, distance_km, fare_amount,
     TRY_CAST(g1 || 'T' || coalesce(nullif(g2, ''), '00:00') || coalesce(nullif(g3, ''), ':00')
              || coalesce(nullif(g4, ''), 'Z') AS TIMESTAMPTZ) AS event_time
-  FROM parts WHERE ok),
+  FROM feed_parts WHERE ok),
 rides AS (
   SELECT *, to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws,
          hour(event_time AT TIME ZONE 'UTC') AS h
@@ -289,3 +289,61 @@ scored AS (
   FROM candidates, rides GROUP BY path, model_id)
 SELECT path, model_id, rides, mae, rmse, CAST(row_number() OVER (ORDER BY mae, path) AS INTEGER) AS rank FROM scored
 """
+
+
+# History and feed together: the history prefix, then the feed CTEs.
+_HISTORY_AND_FEED = _TYPED_HISTORY.rstrip() + ",\n" + _ACCEPTED_FEED.strip()[len("WITH "):]
+
+HOURLY_FARE_HISTORY_AGAINST_FEED = _HISTORY_AND_FEED + """
+, hist AS (SELECT hour(local_time) AS h, avg(fare) AS history_avg_fare FROM timed GROUP BY 1),
+feed AS (SELECT h, avg(fare_amount) AS feed_avg_fare FROM rides GROUP BY 1)
+SELECT CAST(coalesce(hist.h, feed.h) AS INTEGER) AS hour_of_day, history_avg_fare, feed_avg_fare,
+       feed_avg_fare - history_avg_fare AS diff
+FROM hist FULL OUTER JOIN feed ON hist.h = feed.h
+"""
+
+TRIPS_WITH_SEVERAL_VERSIONS = _HISTORY_AND_FEED + r"""
+, hist_rides AS (
+  SELECT lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS k, distance AS d, fare AS f, event_time AS t,
+         1 AS h, 0 AS fe
+  FROM typed
+  WHERE NOT coalesce(trip_id = 'trip_id' AND driver_id = 'driver_id' AND distance_km = 'distance_km'
+                     AND fare_amount = 'fare_amount' AND "timestamp" = 'timestamp', false)
+    AND trip_id IS NOT NULL AND regexp_replace(trip_id, '^\s+|\s+$', '', 'g') <> ''
+    AND event_time IS NOT NULL AND distance IS NOT NULL AND fare IS NOT NULL),
+feed_rides AS (
+  SELECT lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS k, distance_km AS d, fare_amount AS f,
+         event_time AS t, 0 AS h, 1 AS fe
+  FROM rides),
+both_sides AS (SELECT * FROM hist_rides UNION ALL SELECT * FROM feed_rides)
+SELECT k AS trip_id, count(DISTINCT (d, f, t)) AS versions, sum(h)::BIGINT AS history_rows,
+       sum(fe)::BIGINT AS feed_rows, min(f) AS min_fare, max(f) AS max_fare
+FROM both_sides GROUP BY k HAVING count(DISTINCT (d, f, t)) >= 2
+"""
+
+FARE_LINE_OVER_HISTORY_AND_FEED = _HISTORY_AND_FEED + """
+, both_sides AS (
+  SELECT distance AS x, fare AS y FROM typed WHERE distance IS NOT NULL AND fare IS NOT NULL
+  UNION ALL SELECT distance_km, fare_amount FROM rides)
+SELECT term, coefficient FROM (
+  SELECT CASE WHEN var_pop(x) > 0 THEN covar_pop(y, x) / var_pop(x) ELSE 0 END AS b,
+         avg(y) - (CASE WHEN var_pop(x) > 0 THEN covar_pop(y, x) / var_pop(x) ELSE 0 END) * avg(x) AS a
+  FROM both_sides)
+CROSS JOIN LATERAL (VALUES ('intercept', a), ('distance_km', b)) v(term, coefficient)
+"""
+
+TREND_PLANE_OVER_HISTORY_AND_FEED_WINDOWS = _HISTORY_AND_FEED + """
+, both_sides AS (
+  SELECT event_time AS t, fare AS y FROM timed UNION ALL SELECT event_time, fare_amount FROM rides),
+windows AS (SELECT to_timestamp(floor(epoch_us(t) / 300000000) * 300) AS ws, avg(y) AS y FROM both_sides GROUP BY 1),
+slots AS (SELECT hour(ws AT TIME ZONE 'UTC') AS h, minute(ws AT TIME ZONE 'UTC') AS m, y FROM windows),
+mom AS (
+  SELECT avg(h) AS mh, avg(m) AS mm, avg(y) AS my, var_pop(h) AS hh, var_pop(m) AS vm,
+         covar_pop(h, m) AS hm, covar_pop(h, y) AS hy, covar_pop(m, y) AS cy
+  FROM slots),
+plane AS (
+  SELECT (hy * vm - cy * hm) / (hh * vm - hm * hm) AS bh, (cy * hh - hy * hm) / (hh * vm - hm * hm) AS bm,
+         my, mh, mm FROM mom)
+SELECT term, coefficient FROM (SELECT my - bh * mh - bm * mm AS a, bh, bm FROM plane)
+CROSS JOIN LATERAL (VALUES ('intercept', a), ('hour_of_day', bh), ('minute_of_hour', bm)) v(term, coefficient)
+"""
