@@ -347,3 +347,25 @@ plane AS (
 SELECT term, coefficient FROM (SELECT my - bh * mh - bm * mm AS a, bh, bm FROM plane)
 CROSS JOIN LATERAL (VALUES ('intercept', a), ('hour_of_day', bh), ('minute_of_hour', bm)) v(term, coefficient)
 """
+
+ACCEPTED_FEED_RIDES = _ACCEPTED_FEED + """
+SELECT line_id, batch_id, received_at, trip_id, driver_id, distance_km, fare_amount, event_time FROM rides
+"""
+
+FIRST_ACCEPTED_LINE_PER_TRIP = _ACCEPTED_FEED + """
+SELECT line_id, batch_id, received_at, trip_id, driver_id, distance_km, fare_amount, event_time FROM rides
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY line_id) = 1
+"""
+
+LATEST_ACCEPTED_LINE_PER_TRIP_KEY = _ACCEPTED_FEED + r"""
+, keyed AS (SELECT *, lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS k FROM rides)
+SELECT k AS trip_id, line_id, driver_id, distance_km, fare_amount, event_time,
+       count(*) OVER (PARTITION BY k) AS deliveries
+FROM keyed
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY line_id DESC) = 1
+"""
+
+FITTED_TREND_PLANE_TERMS = _TREND_PLANE + """
+SELECT term, coefficient, 'fitted' AS source FROM (SELECT my - bh * mh - bm * mm AS a, bh, bm FROM plane)
+CROSS JOIN LATERAL (VALUES ('intercept', a), ('hour_of_day', bh), ('minute_of_hour', bm)) v(term, coefficient)
+"""

@@ -37,9 +37,9 @@ def assert_same_rows(spark_df, data_dir, sql, rel=1e-6):
     got = [r.asDict() for r in spark_df.collect()]
     assert sorted(spark_df.columns) == sorted(names)
     assert len(got) == len(expected)
-    keys = [n for n in names if not isinstance(expected[0].get(n) if expected else None, float)]
-    got.sort(key=lambda r: key_of(r, keys))
-    expected.sort(key=lambda r: key_of(r, keys))
+    # Sort both sides on every column (floats rounded), so equal rows pair up.
+    got.sort(key=lambda r: key_of(r, names))
+    expected.sort(key=lambda r: key_of(r, names))
     for g, e in zip(got, expected):
         for n in names:
             a, b = normal(g[n]), normal(e[n])
