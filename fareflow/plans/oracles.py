@@ -230,15 +230,15 @@ feed_parts AS (
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 3) AS g3,
     regexp_extract(ts_t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$', 4) AS g4
   FROM feed_timed),
-accepted AS (
+decoded AS (
   SELECT line_id, batch_id, received_at, trip_id, driver_id, distance_km, fare_amount,
-    TRY_CAST(g1 || 'T' || coalesce(nullif(g2, ''), '00:00') || coalesce(nullif(g3, ''), ':00')
-             || coalesce(nullif(g4, ''), 'Z') AS TIMESTAMPTZ) AS event_time
-  FROM feed_parts WHERE ok),
+    CASE WHEN ok THEN TRY_CAST(g1 || 'T' || coalesce(nullif(g2, ''), '00:00') || coalesce(nullif(g3, ''), ':00')
+             || coalesce(nullif(g4, ''), 'Z') AS TIMESTAMPTZ) END AS event_time
+  FROM feed_parts),
 rides AS (
   SELECT *, to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws,
          hour(event_time AT TIME ZONE 'UTC') AS h
-  FROM accepted
+  FROM decoded
   WHERE trip_id IS NOT NULL AND event_time IS NOT NULL
     AND distance_km IS NOT NULL AND NOT isnan(distance_km)
     AND fare_amount IS NOT NULL AND NOT isnan(fare_amount))
@@ -369,3 +369,41 @@ FITTED_TREND_PLANE_TERMS = _TREND_PLANE + """
 SELECT term, coefficient, 'fitted' AS source FROM (SELECT my - bh * mh - bm * mm AS a, bh, bm FROM plane)
 CROSS JOIN LATERAL (VALUES ('intercept', a), ('hour_of_day', bh), ('minute_of_hour', bm)) v(term, coefficient)
 """
+
+
+# Decoded lines with a usable distance, scored with the current save of
+# models/fare_model (complete in these tables, so it is the model in effect).
+_SCORED_FEED = _ACCEPTED_FEED + """
+, fare_model AS (
+  SELECT coefficients[1] AS b, intercept AS a FROM model_store WHERE path = 'models/fare_model'
+  ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+scored AS (
+  SELECT d.*, a + b * distance_km AS predicted_fare, abs(fare_amount - (a + b * distance_km)) AS deviation
+  FROM decoded d, fare_model
+  WHERE distance_km IS NOT NULL AND NOT isnan(distance_km)),
+valid AS (SELECT * FROM scored WHERE deviation IS NOT NULL AND NOT isnan(deviation))
+"""
+
+DEVIATION_PER_DRIVER = _SCORED_FEED + """
+SELECT driver_id, count(*) AS rides, avg(fare_amount) AS mean_fare, avg(deviation) AS mean_deviation,
+       max(deviation) AS max_deviation
+FROM valid WHERE driver_id IS NOT NULL GROUP BY 1
+"""
+
+DEVIATION_PER_DISTANCE_BAND = _SCORED_FEED + """
+SELECT CAST(floor(distance_km) AS BIGINT) AS band, count(*) AS rides, avg(fare_amount) AS mean_fare,
+       avg(predicted_fare) AS mean_predicted, avg(deviation) AS mean_deviation
+FROM valid GROUP BY 1
+"""
+
+DEVIATION_PER_WINDOW = _SCORED_FEED + """
+SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_start, count(*) AS rides,
+       avg(deviation) AS mean_deviation, max(deviation) AS max_deviation
+FROM valid WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+LARGEST_FARE_DEVIATIONS = _SCORED_FEED + """
+SELECT CAST(row_number() OVER (ORDER BY deviation DESC, line_id) AS INTEGER) AS rank, line_id, trip_id,
+       driver_id, distance_km, fare_amount, predicted_fare, deviation
+FROM valid ORDER BY deviation DESC, line_id LIMIT 100
+"""
