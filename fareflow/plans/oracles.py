@@ -199,14 +199,22 @@ SELECT model_id, path,
 FROM parsed
 """
 
-# Accepted feed lines: a JSON object with a trip id, a valid event time
-# (rules as for the history), and JSON numbers for distance and fare.
-# (Lines with a bare NaN are not JSON to DuckDB; they are rejected either way.)
+# Feed lines decoded like the Spark reader: a bare NaN number is NaN (DuckDB's
+# JSON parser does not accept it, so it is quoted as a marker first), a quoted
+# string in a number field is null.  ``decoded`` holds every JSON-object line,
+# ``rides`` the accepted ones: a trip id, a valid event time (rules as for the
+# history), and a distance and fare that are numbers other than NaN.
 _ACCEPTED_FEED = r"""
-WITH lines AS (
+WITH quoted AS (
+  -- A bare NaN value becomes a marker string that only a bare NaN can produce.
   SELECT line_id, batch_id, received_at, value,
-         CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+         regexp_replace(value, '(:\s*)NaN(\s*[,}])', '\1"\\u0001NaN"\2', 'g') AS doc
   FROM ride_feed),
+lines AS (
+  SELECT line_id, batch_id, received_at, doc AS value,
+         CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
+           AND regexp_matches(value, '\}\s*$') AS is_object
+  FROM quoted),
 feed_fields AS (
   SELECT line_id, batch_id, received_at,
     CASE WHEN json_type(value, '$.trip_id') = 'VARCHAR' THEN json_extract_string(value, '$.trip_id')
@@ -214,9 +222,11 @@ feed_fields AS (
     CASE WHEN json_type(value, '$.driver_id') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract(value, '$.driver_id')::VARCHAR AS INTEGER) END AS driver_id,
     CASE WHEN json_type(value, '$.distance_km') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-         THEN json_extract(value, '$.distance_km')::DOUBLE END AS distance_km,
+         THEN json_extract(value, '$.distance_km')::DOUBLE
+         WHEN json_extract_string(value, '$.distance_km') = chr(1) || 'NaN' THEN 'NaN'::DOUBLE END AS distance_km,
     CASE WHEN json_type(value, '$.fare_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-         THEN json_extract(value, '$.fare_amount')::DOUBLE END AS fare_amount,
+         THEN json_extract(value, '$.fare_amount')::DOUBLE
+         WHEN json_extract_string(value, '$.fare_amount') = chr(1) || 'NaN' THEN 'NaN'::DOUBLE END AS fare_amount,
     CASE WHEN json_type(value, '$.timestamp') = 'VARCHAR' THEN json_extract_string(value, '$.timestamp')
          WHEN json_type(value, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(value, '$.timestamp')::VARCHAR END AS ts
   FROM lines WHERE is_object),
@@ -407,3 +417,93 @@ SELECT CAST(row_number() OVER (ORDER BY deviation DESC, line_id) AS INTEGER) AS
        driver_id, distance_km, fare_amount, predicted_fare, deviation
 FROM valid ORDER BY deviation DESC, line_id LIMIT 100
 """
+
+
+FEED_TUMBLING_MEANS = _ACCEPTED_FEED + """
+SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_start,
+       to_timestamp(floor(epoch_us(event_time) / 300000000) * 300 + 300) AS window_end,
+       avg(fare_amount) AS avg_fare
+FROM decoded WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+_FEED_SLIDING = _ACCEPTED_FEED + """
+, sliding AS (
+  SELECT to_timestamp(floor(epoch_us(event_time) / 60000000) * 60 - 60 * i) AS ws, fare_amount
+  FROM decoded, range(5) t(i) WHERE event_time IS NOT NULL),
+windows AS (SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare
+            FROM sliding GROUP BY ws)
+"""
+
+FEED_SLIDING_MEANS = _FEED_SLIDING + """
+SELECT window_start, window_end, avg_fare FROM windows
+"""
+
+FEED_LINE_SCORES = _SCORED_FEED + """
+SELECT trip_id, driver_id, distance_km, fare_amount, predicted_fare, deviation FROM scored
+"""
+
+STORED_MODEL_SCORES = _SCORED_FEED + """
+, save AS (SELECT model_id FROM model_store WHERE path = 'models/fare_model'
+           ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+SELECT line_id, model_id, distance_km, predicted_fare FROM scored, save
+"""
+
+FEED_LINE_REJECTS = _ACCEPTED_FEED + """
+, reasons AS (
+  SELECT q.line_id, q.batch_id, q.value, CASE
+    WHEN d.line_id IS NULL THEN 'not_json_object'
+    WHEN d.trip_id IS NULL THEN 'no_trip_id'
+    WHEN d.event_time IS NULL THEN 'bad_time'
+    WHEN d.distance_km IS NULL OR isnan(d.distance_km) THEN 'bad_distance'
+    WHEN d.fare_amount IS NULL OR isnan(d.fare_amount) THEN 'bad_fare' END AS reason
+  FROM quoted q LEFT JOIN decoded d ON q.line_id = d.line_id)
+SELECT line_id, batch_id, value, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+STORED_TREND_MODEL_ON_SLIDING_WINDOWS = _FEED_SLIDING + """
+, save AS (
+  SELECT model_id, coefficients[1] AS bh, coefficients[2] AS bm, intercept AS a FROM model_store
+  WHERE path = 'models/fare_trend_model' ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+SELECT window_start, avg_fare, model_id,
+       a + bh * hour(window_start AT TIME ZONE 'UTC') + bm * minute(window_start AT TIME ZONE 'UTC') AS predicted_avg_fare
+FROM windows, save
+"""
+
+# The history's trend plane (the model in effect: the stored trend model is
+# incomplete in these tables) applied to the closed sliding windows of the feed.
+_TREND_ON_CLOSED_WINDOWS = _HISTORY_AND_FEED + """
+, hist_windows AS (
+  SELECT to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS ws, avg(fare) AS y FROM timed GROUP BY 1),
+slots AS (SELECT hour(ws AT TIME ZONE 'UTC') AS h, minute(ws AT TIME ZONE 'UTC') AS m, y FROM hist_windows),
+mom AS (
+  SELECT avg(h) AS mh, avg(m) AS mm, avg(y) AS my, var_pop(h) AS hh, var_pop(m) AS vm,
+         covar_pop(h, m) AS hm, covar_pop(h, y) AS hy, covar_pop(m, y) AS cy
+  FROM slots),
+plane AS (
+  SELECT (hy * vm - cy * hm) / (hh * vm - hm * hm) AS bh, (cy * hh - hy * hm) / (hh * vm - hm * hm) AS bm,
+         my, mh, mm FROM mom),
+sliding AS (
+  SELECT to_timestamp(floor(epoch_us(event_time) / 60000000) * 60 - 60 * i) AS ws, fare_amount
+  FROM decoded, range(5) t(i) WHERE event_time IS NOT NULL),
+closed AS (
+  SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare
+  FROM sliding GROUP BY ws
+  HAVING ws + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM decoded) - INTERVAL 1 MINUTE),
+trend AS (
+  SELECT window_start, window_end, avg_fare,
+         (my - bh * mh - bm * mm) + bh * hour(window_start AT TIME ZONE 'UTC')
+           + bm * minute(window_start AT TIME ZONE 'UTC') AS predicted_next_avg_fare
+  FROM closed, plane)
+"""
+
+TREND_ON_CLOSED_FEED_WINDOWS = _TREND_ON_CLOSED_WINDOWS + """
+SELECT window_start, window_end, avg_fare, predicted_next_avg_fare FROM trend
+"""
+
+TREND_RESIDUALS_PER_HOUR = _TREND_ON_CLOSED_WINDOWS + """
+SELECT CAST(hour(window_start AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day, count(*) AS windows,
+       avg(avg_fare - predicted_next_avg_fare) AS mean_residual,
+       avg(abs(avg_fare - predicted_next_avg_fare)) AS mean_abs_residual,
+       max(abs(avg_fare - predicted_next_avg_fare)) AS max_abs_residual
+FROM trend WHERE avg_fare IS NOT NULL AND NOT isnan(avg_fare) GROUP BY 1
+"""
