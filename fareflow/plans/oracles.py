@@ -507,3 +507,33 @@ SELECT CAST(hour(window_start AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day, co
        max(abs(avg_fare - predicted_next_avg_fare)) AS max_abs_residual
 FROM trend WHERE avg_fare IS NOT NULL AND NOT isnan(avg_fare) GROUP BY 1
 """
+
+DECODED_FEED_LINES = _ACCEPTED_FEED + """
+SELECT l.line_id, l.batch_id, l.received_at, d.trip_id, d.driver_id, d.distance_km, d.fare_amount,
+       CASE WHEN l.is_object THEN f.ts END AS "timestamp", l.is_object AS parse_ok
+FROM lines l LEFT JOIN decoded d ON l.line_id = d.line_id LEFT JOIN feed_fields f ON l.line_id = f.line_id
+"""
+
+FEED_QUALITY_PER_BATCH = _ACCEPTED_FEED + """
+, firsts AS (SELECT value, min(line_id) AS first_line FROM ride_feed GROUP BY value),
+flags AS (
+  SELECT q.line_id, q.batch_id, l.is_object AS parsed, r.line_id IS NOT NULL AS accepted,
+         l.is_object AND d.fare_amount IS NULL AS null_fare,
+         q.line_id > fv.first_line AS repeated,
+         r.line_id IS NOT NULL AND (epoch_us(r.received_at) - epoch_us(r.event_time)) / 1e6 > 60 AS late
+  FROM quoted q JOIN lines l ON q.line_id = l.line_id
+  LEFT JOIN decoded d ON q.line_id = d.line_id
+  LEFT JOIN rides r ON q.line_id = r.line_id
+  JOIN firsts fv ON q.value = fv.value)
+SELECT batch_id, count(*) AS lines, count(*) FILTER (WHERE parsed) AS parsed,
+       count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE null_fare) AS null_fare,
+       count(*) FILTER (WHERE repeated) AS repeated, count(*) FILTER (WHERE late) AS late
+FROM flags GROUP BY batch_id
+"""
+
+ZONE_PROFILE_OF_ACCEPTED_RIDES = _ACCEPTED_FEED + """
+SELECT json_extract_string(q.value, '$.zone') AS zone, count(*) AS rides, avg(r.fare_amount) AS mean_fare,
+       avg(TRY_CAST(json_extract_string(q.value, '$.surge') AS DOUBLE)) AS mean_surge,
+       avg(CASE WHEN r.distance_km > 0 THEN r.fare_amount / r.distance_km END) AS fare_per_km
+FROM rides r JOIN quoted q ON r.line_id = q.line_id GROUP BY 1
+"""
