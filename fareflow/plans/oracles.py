@@ -537,3 +537,21 @@ SELECT json_extract_string(q.value, '$.zone') AS zone, count(*) AS rides, avg(r.
        avg(CASE WHEN r.distance_km > 0 THEN r.fare_amount / r.distance_km END) AS fare_per_km
 FROM rides r JOIN quoted q ON r.line_id = q.line_id GROUP BY 1
 """
+
+DRIVER_LINES_HISTORY_AGAINST_FEED = _HISTORY_AND_FEED + """
+, hist AS (
+  SELECT driver AS driver_id, count(*) AS history_rides,
+         CASE WHEN var_pop(distance) > 0 THEN covar_pop(fare, distance) / var_pop(distance) ELSE 0 END AS history_slope,
+         avg(fare) - (CASE WHEN var_pop(distance) > 0 THEN covar_pop(fare, distance) / var_pop(distance) ELSE 0 END)
+           * avg(distance) AS history_intercept
+  FROM typed WHERE driver IS NOT NULL AND distance IS NOT NULL AND fare IS NOT NULL GROUP BY 1),
+feed AS (
+  SELECT driver_id, count(*) AS feed_rides,
+         CASE WHEN var_pop(distance_km) > 0 THEN covar_pop(fare_amount, distance_km) / var_pop(distance_km) ELSE 0 END AS feed_slope,
+         avg(fare_amount) - (CASE WHEN var_pop(distance_km) > 0 THEN covar_pop(fare_amount, distance_km) / var_pop(distance_km) ELSE 0 END)
+           * avg(distance_km) AS feed_intercept
+  FROM rides WHERE driver_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(hist.driver_id, feed.driver_id) AS driver_id, history_rides, history_slope, history_intercept,
+       feed_rides, feed_slope, feed_intercept, feed_slope - history_slope AS slope_change
+FROM hist FULL OUTER JOIN feed ON hist.driver_id = feed.driver_id
+"""
