@@ -555,3 +555,63 @@ SELECT coalesce(hist.driver_id, feed.driver_id) AS driver_id, history_rides, his
        feed_rides, feed_slope, feed_intercept, feed_slope - history_slope AS slope_change
 FROM hist FULL OUTER JOIN feed ON hist.driver_id = feed.driver_id
 """
+
+# The streaming rules, one arrival batch after another: the watermark of a
+# batch is the largest event time of the earlier batches minus one minute; a
+# line counts in its windows that end after the previous batch's watermark;
+# a window is emitted by the first batch (or the closing empty batch) whose
+# watermark reaches its end.
+_STREAM_RULES = _TREND_ON_CLOSED_WINDOWS + """
+, batches AS (
+  SELECT q.batch_id, max(d.event_time) AS m
+  FROM quoted q LEFT JOIN decoded d ON q.line_id = d.line_id GROUP BY q.batch_id),
+steps AS (
+  SELECT batch_id, m,
+         max(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS w
+  FROM batches),
+marks AS (SELECT batch_id, m, w, lag(w) OVER (ORDER BY batch_id) AS late FROM steps),
+closing AS (SELECT max(batch_id) + 1 AS batch_id, max(m) - INTERVAL 1 MINUTE AS w FROM batches),
+all_marks AS (SELECT batch_id, w FROM marks UNION ALL SELECT batch_id, w FROM closing),
+contrib AS (
+  SELECT d.line_id, d.batch_id, d.event_time, d.fare_amount, mk.late,
+         to_timestamp(floor(epoch_us(d.event_time) / 60000000) * 60 - 60 * i) AS ws
+  FROM decoded d JOIN marks mk ON mk.batch_id = d.batch_id, range(5) t(i)
+  WHERE d.event_time IS NOT NULL),
+counted AS (SELECT * FROM contrib WHERE late IS NULL OR ws + INTERVAL 5 MINUTE > late),
+stream_windows AS (
+  SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare, count(*) AS rides
+  FROM counted GROUP BY ws),
+emitted AS (
+  SELECT s.*, (SELECT min(a.batch_id) FROM all_marks a WHERE a.w >= s.window_end) AS emitted_batch_id
+  FROM stream_windows s WHERE s.window_end <= (SELECT w FROM closing))
+"""
+
+CLOSED_WINDOWS_OF_THE_STREAM = _STREAM_RULES + """
+SELECT window_start, window_end, avg_fare FROM emitted
+"""
+
+TREND_OF_THE_STREAM_WINDOWS = _STREAM_RULES + """
+SELECT e.window_start, e.window_end, e.avg_fare,
+       (my - bh * mh - bm * mm) + bh * hour(e.window_start AT TIME ZONE 'UTC')
+         + bm * minute(e.window_start AT TIME ZONE 'UTC') AS predicted_next_avg_fare
+FROM emitted e, plane
+"""
+
+LINES_LATE_FOR_A_WINDOW = _STREAM_RULES + """
+SELECT line_id, batch_id, event_time, CAST(count(*) AS INTEGER) AS dropped_windows, any_value(late) AS watermark
+FROM contrib WHERE late IS NOT NULL AND ws + INTERVAL 5 MINUTE <= late GROUP BY line_id, batch_id, event_time
+"""
+
+WATERMARK_PER_BATCH = _STREAM_RULES + """
+, per_step AS (SELECT emitted_batch_id AS batch_id, count(*) AS n FROM emitted GROUP BY 1),
+seq AS (SELECT batch_id, m, w FROM marks UNION ALL SELECT batch_id, NULL, w FROM closing)
+SELECT s.batch_id, s.m AS max_event_time, s.w AS watermark, coalesce(p.n, 0) AS windows_emitted
+FROM seq s LEFT JOIN per_step p ON s.batch_id = p.batch_id
+"""
+
+EMISSION_OF_EACH_WINDOW = _STREAM_RULES + """
+, dropped AS (
+  SELECT ws, count(*) AS n FROM contrib WHERE late IS NOT NULL AND ws + INTERVAL 5 MINUTE <= late GROUP BY ws)
+SELECT e.window_start, e.emitted_batch_id, e.rides AS rides_counted, coalesce(dr.n, 0) AS rides_dropped
+FROM emitted e LEFT JOIN dropped dr ON dr.ws = e.window_start
+"""
