@@ -615,3 +615,33 @@ EMISSION_OF_EACH_WINDOW = _STREAM_RULES + """
 SELECT e.window_start, e.emitted_batch_id, e.rides AS rides_counted, coalesce(dr.n, 0) AS rides_dropped
 FROM emitted e LEFT JOIN dropped dr ON dr.ws = e.window_start
 """
+
+TUMBLING_WINDOWS_OF_THE_STREAM = _STREAM_RULES + """
+, tumbling AS (
+  SELECT d.fare_amount, mk.late, to_timestamp(floor(epoch_us(d.event_time) / 300000000) * 300) AS ws
+  FROM decoded d JOIN marks mk ON mk.batch_id = d.batch_id WHERE d.event_time IS NOT NULL)
+SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, avg(fare_amount) AS avg_fare,
+       CAST(hour(ws AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+       CAST(minute(ws AT TIME ZONE 'UTC') AS INTEGER) AS minute_of_hour, count(*) AS n_rides
+FROM tumbling
+WHERE (late IS NULL OR ws + INTERVAL 5 MINUTE > late)
+GROUP BY ws HAVING ws + INTERVAL 5 MINUTE <= (SELECT w FROM closing)
+"""
+
+DRIVER_WINDOWS_OF_THE_STREAM = _STREAM_RULES + """
+, fare_model AS (
+  SELECT coefficients[1] AS b, intercept AS a FROM model_store WHERE path = 'models/fare_model'
+  ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+driver_lines AS (
+  SELECT d.driver_id, mk.late, to_timestamp(floor(epoch_us(d.event_time) / 300000000) * 300) AS ws,
+         abs(d.fare_amount - (a + b * d.distance_km)) AS deviation
+  FROM decoded d JOIN marks mk ON mk.batch_id = d.batch_id, fare_model
+  WHERE d.event_time IS NOT NULL AND d.driver_id IS NOT NULL
+    AND d.distance_km IS NOT NULL AND NOT isnan(d.distance_km)
+    AND d.fare_amount IS NOT NULL AND NOT isnan(d.fare_amount))
+SELECT driver_id, ws AS window_start, count(*) AS rides, avg(deviation) AS mean_deviation,
+       max(deviation) AS max_deviation
+FROM driver_lines
+WHERE (late IS NULL OR ws + INTERVAL 5 MINUTE > late)
+GROUP BY driver_id, ws HAVING ws + INTERVAL 5 MINUTE <= (SELECT w FROM closing)
+"""
