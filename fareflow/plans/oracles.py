@@ -645,3 +645,11 @@ FROM driver_lines
 WHERE (late IS NULL OR ws + INTERVAL 5 MINUTE > late)
 GROUP BY driver_id, ws HAVING ws + INTERVAL 5 MINUTE <= (SELECT w FROM closing)
 """
+
+STREAM_WINDOWS_CORRECTED_BY_BATCH = _STREAM_RULES + """
+SELECT e.window_start, t.window_end, t.avg_fare, t.predicted_next_avg_fare,
+       NOT coalesce((e.avg_fare IS NULL AND t.avg_fare IS NULL) OR (isnan(e.avg_fare) AND isnan(t.avg_fare))
+                    OR abs(e.avg_fare - t.avg_fare) <= 1e-9 * greatest(abs(e.avg_fare), abs(t.avg_fare), 1), false)
+         AS corrected
+FROM emitted e JOIN trend t ON t.window_start = e.window_start
+"""

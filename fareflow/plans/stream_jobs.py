@@ -321,10 +321,16 @@ def merge_window_corrections(streamed: DataFrame, batch: DataFrame) -> DataFrame
         F.when(F.col("b_end").isNotNull(), F.col("b_pred"))
         .otherwise(F.col("predicted_next_avg_fare"))
         .alias("predicted_next_avg_fare"),
-        (F.col("b_end").isNotNull() & ~F.col("avg_fare").eqNullSafe(F.col("b_avg"))).alias("corrected"),
+        (F.col("b_end").isNotNull() & ~_same_average(F.col("avg_fare"), F.col("b_avg"))).alias("corrected"),
     )
 
 
+def _same_average(a: F.Column, b: F.Column) -> F.Column:
+    """Both null, both NaN, or equal up to rounding (the two sides add the fares in different orders)."""
+    close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
+    return F.coalesce((a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | close, F.lit(False))
+
+
 def trend_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend stream's window table, corrected with averages that count late rides.
 
