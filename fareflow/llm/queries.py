@@ -9,15 +9,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import exact_dedup, line_rules, packing, token_files
+from fareflow.llm import (
+    exact_dedup,
+    language_id,
+    line_rules,
+    packing,
+    piece_codec,
+    quality_classifier,
+    token_files,
+    url_filter,
+)
 from fareflow.workspace import materialize, run_dir, table_path
 
 SEQUENCE_TOKENS = 2048
 MIN_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+GOOD_SCORE = 0.3
+
+URL_RULES = (
+    url_filter.Rule(url_filter.ALLOW, "org/"),
+    url_filter.Rule(url_filter.BLOCK, "example.org/es/"),
+    url_filter.Rule(url_filter.BLOCK, "example.org/en/1"),
+    url_filter.Rule(url_filter.ALLOW, "com/fr/"),
+    url_filter.Rule(url_filter.BLOCK, "com/de/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +46,21 @@ def _vocabulary(file: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, which no classifier learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
+def judge_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address: by rule, else by the words in host and path."""
+    pages = _table(spark, data_dir, "pages")
+    host, path = url_filter.address_parts(F.col("url"))
+    words = url_filter.word_model(url_filter.word_frequencies(pages))
+    model = url_filter.train(pages.select(host.alias("host"), path.alias("path")), words)
+    judged = url_filter.judge(pages.select("page_id", "url"), URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, with the place of every piece."""
     docs = _table(spark, data_dir, "documents")
@@ -72,3 +105,28 @@ def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32")
     )
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the sentencepiece model, decode it, and return hashes of ids and text."""
+    digest = piece_codec.round_trip_digest(_vocabulary("piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", digest("text").alias("found"))
+    return docs.select("doc_id", "found.*")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those that name theirs."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.train(docs.where(~_held_out()))
+    found = docs.select("doc_id", _held_out().alias("held_out"), language_id.identified(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality_classifier.train(docs, _table(spark, data_dir, "labels").where(~_held_out()))
+    scored = docs.select(
+        "doc_id", _held_out().alias("held_out"), quality_classifier.quality(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
