@@ -91,7 +91,9 @@ class LanguageModel:
 
 def _frozen(languages: tuple[str, ...], counts: list[tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
     """Turn counts of grams (context and next byte as one integer) per language into code lengths."""
-    grams = np.unique(np.concatenate([g for g, _ in counts])) if counts else np.zeros(0, np.int64)
+    if not languages:
+        return LanguageModel((), np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
+    grams = np.unique(np.concatenate([g for g, _ in counts]))
     seen = np.unique([grams >> 8 * k & 255 for k in range(CONTEXT_BYTES + 1)])
     symbols = np.zeros(256, np.uint8)  # 0 stands for all bytes that were never seen
     symbols[seen] = np.arange(1, len(seen) + 1)
@@ -110,7 +112,7 @@ def _frozen(languages: tuple[str, ...], counts: list[tuple[np.ndarray, np.ndarra
     contexts, rows = np.zeros(1, np.int64), np.zeros(1, np.int64)
     tables, first_row = [], 0
     for order in range(CONTEXT_BYTES + 1):
-        own = np.unique(np.concatenate([g % width ** (order + 1) // width for g, _ in by_language] or [contexts]))
+        own = np.unique(np.concatenate([g % width ** (order + 1) // width for g, _ in by_language]))
         shorter = chance[np.searchsorted(contexts, own % width ** max(order - 1, 0))] if order else chance
         longer = np.empty((len(own), width, len(languages)), np.float32)
         for k, (gram, count) in enumerate(by_language):

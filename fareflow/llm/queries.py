@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from fareflow.llm import (
     exact_dedup,
     language_id,
+    line_dedup,
     line_rules,
+    near_dedup,
     packing,
     piece_codec,
     quality_classifier,
@@ -61,13 +63,28 @@ def judge_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 2048 tokens, with the place of every piece."""
-    docs = _table(spark, data_dir, "documents")
+def packed(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of at most 2048 tokens, with the place of every piece."""
     pieces = packing.cut_documents(docs, _vocabulary("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
     return packing.assign_sequences(materialize(pieces.drop("ids"), "pieces"), SEQUENCE_TOKENS)
 
 
+def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return packed(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that earlier documents hold."""
+    cut = line_dedup.without_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "text", "deleted_lines")
+
+
 def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words, symbols and repetition per document and tell which documents pass line-first cleaning."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
