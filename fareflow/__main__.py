@@ -1,6 +1,7 @@
 """Run one named job and write its result as Parquet.
 
     python -m fareflow fare_deviation_batch /data/rides /out/fare_deviation
+    python -m fareflow trend_model_fit_or_load /data/rides /out/model --state /shared/fareflow
     python -m fareflow --list
 """
 
@@ -14,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.plans import feed_jobs, history_jobs, model_jobs, scoring_jobs, stream_jobs
+from fareflow.workspace import STATE_SETTING
 
 MODULES = (history_jobs, model_jobs, feed_jobs, scoring_jobs, stream_jobs)
 
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder with ride_history, ride_feed, model_store")
     parser.add_argument("output", nargs="?", help="Parquet folder for the result (replaced)")
+    parser.add_argument("--state", help="folder in which jobs keep models, tables and checkpoints between runs")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     available = jobs()
@@ -43,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output folder")
     spark = SparkSession.builder.appName(f"fareflow-{args.job}").getOrCreate()
+    if args.state:
+        spark.conf.set(STATE_SETTING, args.state)
     available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     return 0
 

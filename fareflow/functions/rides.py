@@ -29,7 +29,8 @@ RIDE_FIELDS = [f.name for f in RIDE_SCHEMA.fields]
 
 _CORRUPT = "_corrupt_line"
 _PARSE_SCHEMA = T.StructType(RIDE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT} | _STRICT
 
 
 def decode_ride(value: Column) -> Column:
@@ -37,26 +38,34 @@ def decode_ride(value: Column) -> Column:
 
     Spark's JSON reader matches field names case-sensitively, turns a value of
     the wrong type (a quoted number, a fraction or an out-of-range number for
-    ``driver_id``) into null, keeps numbers as text for string fields, and
-    reads a bare ``NaN`` as NaN.  A line whose typed parse reports a problem is
-    checked again as a string map, which succeeds exactly for JSON objects;
-    lines that are clean in the typed parse skip that second parse.
+    ``driver_id``) into null and reads a bare ``NaN`` as NaN.  Numbers in text
+    fields keep the text they were written in.  The reader ignores what follows
+    the first object of a line, so a line is checked again as a list with one
+    object; clean lines with a single pair of braces skip that second parse.
     """
     parsed = F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    clean = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    is_object = F.when(clean, F.lit(True)).otherwise(
-        F.from_json(value, "map<string,string>").isNotNull()
-    )
-    parse_ok = F.coalesce(is_object & value.rlike(r"\}\s*$"), F.lit(False))
+    clean = parsed.isNotNull() & parsed[_CORRUPT].isNull() & value.rlike(r"^\s*\{[^{}]*\}\s*$")
+    parse_ok = F.when(clean, F.lit(True)).otherwise(is_json_object(value))
     fields = []
     for name in RIDE_FIELDS:
         field = parsed[name]
         if name in NUMBER_FIELDS:
             field = _not_from_text(field, value, name)
+        elif name in TEXT_FIELDS:
+            field = _as_written(field, value, name)
         fields.append(F.when(parse_ok, field).alias(name))
     return F.struct(*fields, parse_ok.alias("parse_ok"))
 
 
+TEXT_FIELDS = ("trip_id", "timestamp")
+
+
+def _as_written(field: Column, value: Column, name: str) -> Column:
+    """The text of a number sent for a text field, which the JSON reader would write anew (12.50 as 12.5)."""
+    written = F.regexp_extract(value, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(field.rlike(r"^-?[0-9][0-9.eE+-]*$") & (written != ""), written).otherwise(field)
+
+
 # Measures, which must be JSON numbers.
 NUMBER_FIELDS = ("distance_km", "fare_amount")
 
@@ -97,5 +106,5 @@ def encode_ride(
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (white space around it allowed)."""
-    parsed = F.from_json(text, "map<string,string>")
-    return F.coalesce(parsed.isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))

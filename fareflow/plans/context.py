@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from fareflow.sources.feed import read_feed_table, validate_feed
 from fareflow.sources.history import TYPED_FIELDS, type_history, validate_history
 from fareflow.sources.model_store import ModelStore
-from fareflow.workspace import run_dir, table_path
+from fareflow.workspace import run_dir, state_dir, table_path
 
 
 class Inputs:
-    """The ride tables of ``data_dir`` and, on demand, a writable model store."""
+    """The ride tables of ``data_dir`` and, on demand, a writable model store.
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str = "job"):
+    ``keep_state=False`` gives the job a fresh folder even if the session names
+    one for state.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, job: str = "job", keep_state: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.job = job
-        self._run: str | None = None
+        self._state = state_dir(spark) if keep_state else None
+        self._run: str | None = f"{self._state}/{job}" if self._state else None
 
     @property
     def run(self) -> str:
@@ -44,5 +49,5 @@ class Inputs:
         return table_path(self.data_dir, "model_store")
 
     def model_store(self) -> ModelStore:
-        """The given store, with this run's saves written to its own folder."""
-        return ModelStore(self.spark, [self.store_table_path()], f"{self.run}/model_store")
+        """The given store; saves go to the state folder that all jobs share, else to this run's own."""
+        return ModelStore(self.spark, [self.store_table_path()], f"{self._state or self.run}/model_store")

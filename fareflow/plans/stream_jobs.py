@@ -37,12 +37,14 @@ from fareflow.streaming.writers import (
     HistoryLoadWriter,
     UpsertWriter,
 )
+from fareflow.workspace import table_path
 
 # Arrival batch at which the restart jobs stop their first run
 # (arrivals before 2026-03-05 12:00 UTC).
 RESTART_BATCH = 5040
 
-FEED_FILE = "ride_feed.parquet"
+# Files of the feed that one micro-batch reads at most.
+FILES_PER_BATCH = 64
 
 
 def drain(stream: DataFrame, writer, checkpoint: str) -> None:
@@ -57,10 +59,18 @@ def drain(stream: DataFrame, writer, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
+    if isinstance(writer, WindowReplayWriter):
+        writer.end_run(stream.sparkSession)
 
 
 def _feed(inputs: Inputs) -> DataFrame:
-    return feed_file_stream(inputs.spark, inputs.data_dir, FEED_FILE)
+    """The feed table as a stream, whether it is one file or a folder of part files.
+
+    Spark streams a single file only if its path is a pattern, so the last
+    character is written as one.
+    """
+    path = table_path(inputs.data_dir, "ride_feed")
+    return feed_file_stream(inputs.spark, f"{path[:-1]}[{path[-1]}]", max_files=FILES_PER_BATCH)
 
 
 def _two_deliveries(inputs: Inputs, writer, landing: str) -> None:
@@ -86,7 +96,7 @@ def fare_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_deviation_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviation stream stopped part way and resumed on its checkpoint."""
-    inputs = Inputs(spark, data_dir, "fare_deviation_stream_restart")
+    inputs = Inputs(spark, data_dir, "fare_deviation_stream_restart", keep_state=False)
     model = fare_model_in_effect(inputs)
     feed = inputs.feed()
     landing, checkpoint = f"{inputs.run}/landing", f"{inputs.run}/checkpoint"
@@ -153,7 +163,7 @@ def fare_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_trend_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend stream stopped part way and resumed; every window is emitted once."""
-    inputs = Inputs(spark, data_dir, "fare_trend_stream_restart")
+    inputs = Inputs(spark, data_dir, "fare_trend_stream_restart", keep_state=False)
     writer = trend_writer(inputs.run, trend_model_in_effect(inputs))
     _two_deliveries(inputs, writer, f"{inputs.run}/landing")
     return writer.output(spark, TREND_SCHEMA)
@@ -288,7 +298,7 @@ def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The history arrives in two deliveries of CSV files; the load drains the
     first, stops, and resumes on its checkpoint after the second has landed.
     """
-    inputs = Inputs(spark, data_dir, "history_incremental_load")
+    inputs = Inputs(spark, data_dir, "history_incremental_load", keep_state=False)
     landing, checkpoint = f"{inputs.run}/landing", f"{inputs.run}/checkpoint"
     first, second = inputs.history_text().randomSplit([0.5, 0.5], seed=17)
     writer = HistoryLoadWriter(inputs.run)

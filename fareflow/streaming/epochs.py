@@ -43,12 +43,14 @@ def read_epochs(
     return df.select(*schema.names)
 
 
-def latest_epoch(spark: SparkSession, folder: str, before: int) -> int | None:
-    """The largest epoch below ``before`` that has written to ``folder``."""
+def latest_epoch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The largest epoch (below ``before`` if given) that has written rows to ``folder``."""
     try:
         df = spark.read.schema("marker int, epoch long").parquet(folder)
     except Exception as exc:
         if _missing(exc):
             return None
         raise
-    return df.where(F.col("epoch") < F.lit(int(before))).agg(F.max("epoch")).first()[0]
+    if before is not None:
+        df = df.where(F.col("epoch") < F.lit(int(before)))
+    return df.agg(F.max("epoch")).first()[0]

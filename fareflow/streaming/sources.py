@@ -9,13 +9,9 @@ from fareflow.sources.feed import FEED_SCHEMA
 from fareflow.sources.history import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, HISTORY_TEXT_SCHEMA
 
 
-def feed_file_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Feed lines landing as Parquet files in ``folder``; each file is read once."""
+def feed_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Feed lines landing as Parquet files in ``folder`` (a path or pattern); each file is read once."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder)

@@ -7,12 +7,13 @@ Two implementations of the same rules (see ``fareflow.operators.watermark``):
   in the state store.  Each Spark micro-batch is one arrival batch, which is
   what a live source such as a socket gives.
 * ``WindowReplayWriter`` - a ``foreachBatch`` writer for feeds whose lines
-  carry their arrival batch id.  One Spark micro-batch may hold many arrival
-  batches; the writer applies the watermark rules arrival batch by arrival
-  batch, closes with an empty batch, and checkpoints the windows still open
-  (as mergeable partial aggregates) with the largest event time seen.  A
-  backlog of thousands of small arrival batches is therefore processed as a
-  few large Spark jobs, with the same output as processing them one by one.
+  carry their arrival batch id.  Micro-batches only store their typed lines.
+  When the run ends, the watermark rules are applied arrival batch by arrival
+  batch to all lines of the run, followed by one empty batch; the windows
+  still open (as mergeable partial aggregates) and the largest event time are
+  kept for the next run.  How Spark cuts a run into micro-batches therefore
+  does not change the windows; where a run stops does, as its empty batch
+  closes windows.
 """
 
 from __future__ import annotations
@@ -55,9 +56,9 @@ class WindowReplayWriter:
     ``prepare`` turns the raw micro-batch into rows with ``batch_id``,
     ``event_time`` (null allowed) and the columns ``partials`` reads.
     ``finish`` turns emitted windows (keys, bounds, ``emit_step`` and the
-    merged partials) into the output rows.  Outputs, open windows and the
-    largest event time are written per epoch, so a repeated epoch replaces
-    its earlier attempt.
+    merged partials) into the output rows.  Everything is written under the
+    epoch it covers, so a repeated epoch or run end replaces its earlier
+    attempt.  Call ``end_run`` when the stream has stopped.
     """
 
     def __init__(
@@ -85,6 +86,10 @@ class WindowReplayWriter:
     def sink(self) -> str:
         return f"{self.folder}/sink"
 
+    @property
+    def _lines(self) -> str:
+        return f"{self.folder}/state/lines"
+
     @property
     def _windows(self) -> str:
         return f"{self.folder}/state/windows"
@@ -100,8 +105,7 @@ class WindowReplayWriter:
             fields.append(T.StructField(name, T.DoubleType()))
         return T.StructType(fields)
 
-    def replay(self, spark: SparkSession, lines: DataFrame, epoch_id: int) -> ReplayResult:
-        previous = latest_epoch(spark, self._clock, epoch_id)
+    def replay(self, spark: SparkSession, lines: DataFrame, previous: int | None) -> ReplayResult:
         carry_windows, carry_max = None, None
         self._carry_max = None
         if previous is not None:
@@ -122,11 +126,18 @@ class WindowReplayWriter:
         )
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = self.prepare(batch).persist()
-        result = None
+        write_epoch(self.prepare(batch), self._lines, epoch_id)
+
+    def end_run(self, spark: SparkSession) -> None:
+        """Emit the windows that the lines stored since the last run's end have closed."""
+        stored = latest_epoch(spark, self._lines)
+        previous = latest_epoch(spark, self._clock)
+        if stored is None or stored == previous:
+            return
+        epoch_id = stored
+        lines = spark.read.parquet(self._lines).where(F.col("epoch") > (-1 if previous is None else previous)).drop("epoch")
+        result = self.replay(spark, lines, previous).persist()
         try:
-            result = self.replay(spark, lines, epoch_id).persist()
             write_epoch(self.finish(result.emitted), self.sink, epoch_id)
             pending = result.pending.select(
                 *self.keys,
@@ -141,9 +152,7 @@ class WindowReplayWriter:
             clock = spark.createDataFrame([(1, seen)], "marker int, max_event_micros long")
             write_epoch(clock.coalesce(1), self._clock, epoch_id)
         finally:
-            if result is not None:
-                result.unpersist()
-            lines.unpersist()
+            result.unpersist()
 
     def output(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Every row the writer has emitted so far."""

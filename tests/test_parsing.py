@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import hour_of_day, minute_of_hour, utc_date, utc_text
@@ -144,3 +145,24 @@ def test_encode_then_decode_gives_the_ride_back(spark):
         )
         assert r["timestamp"] == row["event_time"].astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         assert '"fare_amount":null' in row["value"] or row["fare_amount"] is not None
+
+
+# Lines made up to look like damaged deliveries.
+@pytest.mark.parametrize(
+    "line,parse_ok,timestamp",
+    [
+        ('{"timestamp":"a"}{"timestamp":"b"}', False, None),
+        ('{"timestamp":"a"} junk }', False, None),
+        ('{"timestamp":"a"}}', False, None),
+        ("{'timestamp':'a'}", False, None),
+        (' {"timestamp":"a","note":"}{"} \r', True, "a"),
+        ('{"timestamp":1772409600.50}', True, "1772409600.50"),
+        ('{"timestamp":12.50,"fare_amount":NaN}', True, "12.50"),
+        ('{"timestamp":"12.50"}', True, "12.50"),
+        ("[]", False, None),
+        ("", False, None),
+    ],
+)
+def test_only_single_json_objects_decode(spark, line, parse_ok, timestamp):
+    found = spark.createDataFrame([(line,)], "value string").select(decode_ride(F.col("value")).alias("r")).first()["r"]
+    assert (found["parse_ok"], found["timestamp"]) == (parse_ok, timestamp)

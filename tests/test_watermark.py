@@ -105,10 +105,17 @@ def _writer(folder):
     )
 
 
+def _run(spark, writer, *micro_batches):
+    """One run of the writer over ``(epoch, batches, first_batch)``."""
+    for epoch, batches, first in micro_batches:
+        writer(lines_frame(spark, batches, first_batch=first), epoch)
+    writer.end_run(spark)
+
+
 def test_restart_emits_every_window_once(spark, scratch):
     writer = _writer(os.path.join(scratch, "trend"))
-    writer(lines_frame(spark, SCENARIO_B[:2]), 0)
-    writer(lines_frame(spark, SCENARIO_B[2:], first_batch=2), 1)
+    _run(spark, writer, (0, SCENARIO_B[:2], 0))
+    _run(spark, writer, (1, SCENARIO_B[2:], 2))
     out = writer.output(spark, _schema()).collect()
     assert len(out) == len({r["window_start"] for r in out})
     assert window_values(out) == EXPECTED_C
@@ -116,17 +123,20 @@ def test_restart_emits_every_window_once(spark, scratch):
 
 def test_repeated_epoch_replaces_its_output(spark, scratch):
     writer = _writer(os.path.join(scratch, "trend"))
-    writer(lines_frame(spark, SCENARIO_B[:2]), 0)
-    writer(lines_frame(spark, SCENARIO_B[:2]), 0)
-    writer(lines_frame(spark, SCENARIO_B[2:], first_batch=2), 1)
-    writer(lines_frame(spark, SCENARIO_B[2:], first_batch=2), 1)
+    _run(spark, writer, (0, SCENARIO_B[:2], 0), (0, SCENARIO_B[:2], 0))
+    _run(spark, writer)
+    _run(spark, writer, (1, SCENARIO_B[2:], 2), (1, SCENARIO_B[2:], 2))
     assert window_values(writer.output(spark, _schema()).collect()) == EXPECTED_C
 
 
-def test_one_run_of_the_writer_equals_the_replay(spark, scratch):
-    writer = _writer(os.path.join(scratch, "trend"))
-    writer(lines_frame(spark, SCENARIO_A), 0)
-    assert window_values(writer.output(spark, _schema()).collect()) == EXPECTED_A
+@pytest.mark.parametrize("scenario,expected", [(SCENARIO_A, EXPECTED_A), (SCENARIO_B, EXPECTED_B)])
+def test_micro_batches_do_not_change_the_windows(spark, scratch, scenario, expected):
+    one = _writer(os.path.join(scratch, "one"))
+    _run(spark, one, (0, scenario, 0))
+    many = _writer(os.path.join(scratch, "many"))
+    _run(spark, many, *((k, [batch], k) for k, batch in enumerate(scenario)))
+    for writer in (one, many):
+        assert window_values(writer.output(spark, _schema()).collect()) == expected
 
 
 def _schema():
