@@ -37,6 +37,8 @@ SHINGLES_PER_SKETCH = 4
 RANKS_AT_ONCE = 50_000
 """Shingles of a text from which sketches are taken a few at a time, to bound memory."""
 
+SLOT_BITS = 27
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(0).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -109,19 +111,46 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled shingles of each distinct text that a task meets, cut to 32 bits."""
-    met: set[bytes] = set()
-    for batch in batches:
-        digests, shingles = [], []
-        for digest, words in _each_text(batch):
-            if len(words) and digest not in met:
-                met.add(digest)
-                digests.append(digest)
-                shingles.append((labelled_shingles(words) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(shingles, pa.list_(pa.int32()))], names=["text", "shingles"]
-        )
+def _slot(digest: bytes) -> int:
+    return int.from_bytes(digest[:4], "big") >> (32 - SLOT_BITS)
+
+
+def _slots(texts: DataFrame) -> np.ndarray:
+    """A bit for each slot that the digest of a text falls into; 16 MB, however many texts there are."""
+    first = F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long")
+    slot = F.shiftright(first, 32 - SLOT_BITS) + 1
+    by_bucket = texts.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    bits = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
+    for bucket, own in by_bucket.collect():
+        bits[(bucket - 1) * len(own) : bucket * len(own)] = np.frombuffer(own, np.uint8)
+    return bits
+
+
+def _contents(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Labelled shingles, cut to 32 bits, of the texts asked for, each once.
+
+    A text that shares no slot with those asked for is left out before the
+    shuffle, the few others after it.
+    """
+    slots = _slots(asked)
+
+    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[bytes] = set()
+        for batch in batches:
+            digests, shingles = [], []
+            for digest, words in _each_text(batch):
+                if slots[_slot(digest) >> 3] >> (_slot(digest) & 7) & 1 and digest not in met:
+                    met.add(digest)
+                    digests.append(digest)
+                    shingles.append((labelled_shingles(words) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests, pa.binary()), pa.array(shingles, pa.list_(pa.int32()))], names=["text", "shingles"]
+            )
+
+    found = texts.select("words").mapInArrow(shingled, "text binary, shingles array<int>")
+    return found.join(asked, "text", "left_semi").dropDuplicates(["text"])
 
 
 @F.arrow_udf(T.BooleanType())
@@ -174,9 +203,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = rows.where("keys is not null").dropDuplicates(["text"]).select("text", "keys")
     pairs = materialize(_candidates(distinct), "candidates")
 
-    asked = pairs.select("text").union(pairs.select("center")).distinct()
-    shingled = texts.select("words").mapInArrow(_shingled, "text binary, shingles array<int>")
-    contents = materialize(shingled.join(asked, "text", "left_semi").dropDuplicates(["text"]), "shingles")
+    asked = materialize(pairs.select("text").union(pairs.select("center")).distinct(), "compared-texts")
+    contents = materialize(_contents(texts, asked), "shingles")
     closest = pairs.groupBy("text").agg(F.max(F.struct("shared", "center"))["center"].alias("center"))
     links = materialize(_verified(closest, contents), "links")
     roots = components(links)
