@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.llm.sampling import sampled_by_label
+from fareflow.llm.word_encoding import text_slices
 
 CONTEXT_BYTES = 3
 TRAINING_TEXTS = 2_000
 """Labelled texts a language to train on, at most (on average over samples)."""
 
 UNDETERMINED = "und"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Letters count without ASCII case and all digits alike, so these never tell languages apart.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -82,7 +83,7 @@ class LanguageModel:
         letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
         names, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages and letters.any():
-            bits = self.code_lengths(pc.fill_null(texts, ""))
+            bits = np.concatenate([self.code_lengths(part) for part in text_slices(pc.fill_null(texts, ""))])
             likelihood = np.exp2(bits.min(axis=1, keepdims=True) - bits)
             names[letters] = np.array(self.languages, object)[bits.argmin(axis=1)][letters]
             score[letters] = (1 / likelihood.sum(axis=1))[letters]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.llm.alignment import patience_matches
+from fareflow.llm.slots import is_used, slot_of, used_slots
 from fareflow.workspace import materialize
 
 BLOCK_WORDS = 20
@@ -86,15 +87,20 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text stay as they are.  Rows that repeat an id and text are one document
     and get the same text; other texts under one id are ordered by a hash.
     """
-    found = materialize(repeated_lines(docs, id_col, text_col), "deleted-lines").select(
+    repeats = materialize(repeated_lines(docs, id_col, text_col), "deleted-lines")
+    maybe_cut = is_used(used_slots(repeats, slot_of("document.id")), slot_of(id_col))
+    found = repeats.select(
         F.col("document.id").alias("_id"), F.col("document.version").alias("_version"), F.col("deleted").alias("_deleted")
     )
     same = (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_version"))
     deleted = F.coalesce("_deleted", F.array().cast("array<int>"))
     kept = F.filter(F.split(text_col, "\n"), lambda _, number: ~F.array_contains(deleted, number))
     cut = F.when(F.col("_deleted").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (
-        docs.join(found, same, "left")
+    changed = (
+        docs.where(maybe_cut)
+        .join(found, same, "left")
         .withColumns({text_col: cut, "deleted_lines": deleted})
         .drop("_id", "_version", "_deleted")
     )
+    # Most documents lose nothing; they need no join, so their texts are not shuffled.
+    return changed.unionByName(docs.where(~maybe_cut).withColumn("deleted_lines", F.array().cast("array<int>")))

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from fareflow.llm.alignment import aligned_similarity
 from fareflow.llm.components import components
+from fareflow.llm.slots import SLOT_BITS, used_slots
 from fareflow.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -37,8 +38,6 @@ SHINGLES_PER_SKETCH = 4
 RANKS_AT_ONCE = 50_000
 """Shingles of a text from which sketches are taken a few at a time, to bound memory."""
 
-SLOT_BITS = 27
-
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(0).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -115,26 +114,14 @@ def _slot(digest: bytes) -> int:
     return int.from_bytes(digest[:4], "big") >> (32 - SLOT_BITS)
 
 
-def _slots(texts: DataFrame) -> np.ndarray:
-    """A bit for each slot that the digest of a text falls into; 16 MB, however many texts there are."""
-    first = F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long")
-    slot = F.shiftright(first, 32 - SLOT_BITS) + 1
-    by_bucket = texts.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
-    )
-    bits = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
-    for bucket, own in by_bucket.collect():
-        bits[(bucket - 1) * len(own) : bucket * len(own)] = np.frombuffer(own, np.uint8)
-    return bits
-
-
 def _contents(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """Labelled shingles, cut to 32 bits, of the texts asked for, each once.
 
     A text that shares no slot with those asked for is left out before the
     shuffle, the few others after it.
     """
-    slots = _slots(asked)
+    first = F.conv(F.hex(F.substring("text", 1, 4)), 16, 10).cast("long")
+    slots = used_slots(asked, F.shiftright(first, 32 - SLOT_BITS))
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[bytes] = set()

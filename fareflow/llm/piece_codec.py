@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from fareflow.llm.word_encoding import encode_by_word
 
 SPACE = "▁"
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 300_000
 """Answers on neighbouring pieces that a worker keeps."""
 
 

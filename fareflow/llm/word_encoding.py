@@ -12,17 +12,20 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ENCODE_SLICE = 20_000
+ENCODE_SLICE = 5_000
 """Distinct words given to a tokenizer at a time, which bounds its memory."""
 
-KEPT_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20
+"""Bytes of text that are split at a time, which bounds memory whatever the size of a batch."""
+
+KEPT_WORDS = 250_000
 """Words whose ids a worker keeps; beyond that it forgets them and starts anew."""
 
 # Bytes that may stand before or after a cut.  White space never does, and
@@ -36,6 +39,16 @@ _LETTER = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), n
 _PUNCTUATION = np.isin(np.arange(256), np.frombuffer(string.punctuation.encode(), np.uint8))
 
 
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Whole texts in order, a few at a time: up to ``most`` bytes, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield texts[at:to]
+        at = to
+
+
 def split_words(texts: pa.Array, at_punctuation: bool = False) -> tuple[pa.Array, np.ndarray]:
     """Cut texts without nulls into words that keep their leading space.
 
@@ -73,7 +86,14 @@ def encode_by_word(
     ``encode`` turns distinct words into ids; ``known`` holds the packed
     ids of words met before.
     """
-    words, first_word = split_words(pc.fill_null(texts, ""), at_punctuation)
+    parts = [_encode_slice(part, encode, known, at_punctuation) for part in text_slices(pc.fill_null(texts, ""))]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _encode_slice(
+    texts: pa.Array, encode: Callable[[Sequence[str]], list[Sequence[int]]], known: dict[str, bytes], at_punctuation: bool
+) -> pa.Array:
+    words, first_word = split_words(texts, at_punctuation)
     coded = words.dictionary_encode()
     lengths, ids = [np.zeros(1, np.int64)], []
     for at in range(0, len(coded.dictionary), ENCODE_SLICE):
