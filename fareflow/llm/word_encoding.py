@@ -3,7 +3,7 @@
 The tokenizers used here never join text across a single space that stands
 between two words, so a text's ids are its words' ids in a row.  A batch of
 texts holds each word many times; encoding the distinct words and gathering
-their ids costs a fraction of encoding every text.  Each Python worker keeps
+their ids costs a fraction of encoding every text.  Each task keeps
 the ids of words it has met, up to a fixed number.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -122,6 +122,16 @@ def _tokenizer(path: str):
     return tokenizer, {}
 
 
+def forgetting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task; after the last one, the worker frees what it keeps for encoding.
+
+    Spark reuses workers for other work, which needs that memory.
+    """
+    yield from batches
+    _tokenizer.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_with_tokenizer(texts: pa.Array, tokenizer_file: str) -> pa.Array:
     """Ids that the ``tokenizers`` library gives each text, without added special tokens."""
     tokenizer, known = _tokenizer(tokenizer_file)
