@@ -63,9 +63,10 @@ def judge_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, keep_words: bool = True) -> DataFrame:
     """Pack documents into sequences of at most 2048 tokens, with the place of every piece."""
-    pieces = packing.cut_documents(docs, _vocabulary("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+    vocabulary = _vocabulary("byte_bpe_50k.json")
+    pieces = packing.cut_documents(docs, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, keep_words=keep_words)
     return packing.assign_sequences(materialize(pieces.drop("ids"), "pieces"), SEQUENCE_TOKENS)
 
 

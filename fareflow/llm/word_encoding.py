@@ -3,7 +3,7 @@
 The tokenizers used here never join text across a single space that stands
 between two words, so a text's ids are its words' ids in a row.  A batch of
 texts holds each word many times; encoding the distinct words and gathering
-their ids costs a fraction of encoding every text.  Each task keeps
+their ids costs a fraction of encoding every text.  Each Python worker keeps
 the ids of words it has met, up to a fixed number.
 """
 
@@ -25,7 +25,7 @@ ENCODE_SLICE = 5_000
 SLICE_BYTES = 2 << 20
 """Bytes of text that are split at a time, which bounds memory whatever the size of a batch."""
 
-KEPT_WORDS = 250_000
+KEPT_WORDS = 800_000
 """Words whose ids a worker keeps; beyond that it forgets them and starts anew."""
 
 # Bytes that may stand before or after a cut.  White space never does, and
