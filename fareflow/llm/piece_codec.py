@@ -35,6 +35,7 @@ class PieceEncoder:
         self.library = SentencePieceProcessor(model_file=model_file)
         self.known: dict[str, bytes] = {}
         self.scores: dict[str, float] = {}
+        self.shorter = [-1] * self.library.get_piece_size()
         self.bytes = [self.library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.automaton = ahocorasick.Automaton()
         self.pieces = []
@@ -43,8 +44,12 @@ class PieceEncoder:
             self.pieces.append(piece)
             if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)):
                 self.scores[piece] = self.library.get_score(i)
-                self.automaton.add_word(piece, (i, len(piece)))
+                self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        # The longest other piece that each piece begins with.
+        for piece in self.scores:
+            begins = (piece[:length] for length in range(len(piece) - 1, 0, -1))
+            self.shorter[self.automaton.get(piece)] = next((self.automaton.get(b) for b in begins if b in self.scores), -1)
         self.compatible = lru_cache(KEPT_PAIRS)(self._compatible)
 
     def merged(self, text: str) -> list[str]:
@@ -66,37 +71,44 @@ class PieceEncoder:
     def encode_word(self, word: str) -> list[int]:
         """Ids of a word; its spaces count as U+2581, and characters without a piece become their bytes."""
         word = word.replace(" ", SPACE)
-        starting: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, (piece, length) in self.automaton.iter(word):
-            starting[last + 1 - length].append((last + 1, piece))
         ids, at = [], 0
         while at < len(word):
-            if starting[at]:
-                found, at = self._cover(starting, at)
-                ids += found
-            else:
+            found, at = self._cover(word, at)
+            ids += found
+            if at < len(word):
                 ids += [self.bytes[value] for value in word[at].encode()]
                 at += 1
         return ids
 
-    def _cover(self, starting: list[list[tuple[int, int]]], begin: int) -> tuple[list[int], int]:
+    def _longest(self, word: str, at: int) -> int:
+        """The longest piece at a position, or -1 at the word's end or a character without a piece."""
+        if at == len(word):
+            return -1
+        last, piece = next(self.automaton.iter_long(word, at), (-1, -1))
+        return piece if last + 1 - len(self.pieces[piece]) == at else -1
+
+    def _cover(self, word: str, begin: int) -> tuple[list[int], int]:
         """Compatible pieces from ``begin`` up to the next character without a piece."""
         failed, path, at, before = 0, [], begin, -1
-        choice = len(starting[at])
-        while True:
-            choice -= 1
-            if choice < 0:
+        piece = self._longest(word, at)
+        while piece >= 0 or at > begin:
+            while piece >= 0:
+                end = at + len(self.pieces[piece])
+                if not failed >> (end - begin) & 1 and self.compatible(before, piece):
+                    break
+                piece = self.shorter[piece]
+            if piece < 0:
                 failed |= 1 << (at - begin)
-                at, choice, before = path.pop()
-                continue
-            end, piece = starting[at][choice]
-            if failed >> (end - begin) & 1 or not self.compatible(before, piece):
+                piece = path.pop()
+                at -= len(self.pieces[piece])
+                before, piece = path[-1] if path else -1, self.shorter[piece]
                 continue
-            path.append((at, choice, before))
+            path.append(piece)
             at, before = end, piece
-            if at == len(starting) or not starting[at]:
-                return [starting[i][k][1] for i, k, _ in path], at
-            choice = len(starting[at])
+            piece = self._longest(word, at)
+            if piece < 0:
+                break
+        return path, at
 
     def encode(self, words: Sequence[str]) -> list[list[int]]:
         return [self.encode_word(word) for word in words]
