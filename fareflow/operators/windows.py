@@ -2,8 +2,9 @@
 
 Windows are ``[start, start + size)``, aligned to the Unix epoch, so they do
 not depend on the session time zone.  A tumbling window (slide = size) maps
-each row to one window by a projection; a sliding window expands each row
-into ``size / slide`` windows.  Aggregation is partial per task, then merged
+each row to one window by a projection.  Sliding means are summed per step (one
+slide long) first, so that steps and not rows are copied into the ``size /
+slide`` windows that hold them.  Aggregation is partial per task, then merged
 after one shuffle on the window key.
 """
 
@@ -57,11 +58,27 @@ def window_avg(
     """Mean of ``value_col`` per window: ``window_start, window_end, avg_fare``.
 
     Null values are ignored (a window of nulls averages to null) and a NaN
-    makes the mean NaN.
+    makes the mean NaN.  ``size`` must be a multiple of ``slide``.
     """
-    return window_aggregate(
-        df, time_col, [F.avg(value_col).alias("avg_fare")], size=size, slide=slide
-    )
+    if slide is not None and slide != size:
+        return avg_of_steps(step_sums(df, slide, time_col, value_col), size, slide)
+    return window_aggregate(df, time_col, [F.avg(value_col).alias("avg_fare")], size=size)
+
+
+def step_sums(df: DataFrame, step: str, time_col: str = "event_time", value_col: str = "fare_amount") -> DataFrame:
+    """Per step of time: ``step_start``, sum and number of values, and the latest time in it."""
+    sums = [
+        F.sum(value_col).alias("total"),
+        F.count(value_col).alias("values"),
+        F.max(time_col).alias("latest"),
+    ]
+    return window_aggregate(df, time_col, sums, size=step).withColumnRenamed("window_start", "step_start").drop("window_end")
+
+
+def avg_of_steps(steps: DataFrame, size: str, slide: str) -> DataFrame:
+    """Means of the sliding windows over ``step_sums`` whose step is ``slide``."""
+    mean = F.try_divide(F.sum("total"), F.sum("values")).alias("avg_fare")
+    return window_aggregate(steps, "step_start", [mean], size=size, slide=slide)
 
 
 def with_slot_features(df: DataFrame, start_col: str = "window_start") -> DataFrame:

@@ -9,7 +9,7 @@ from fareflow.functions.calendar import hour_of_day, utc_date
 from fareflow.functions.parsing import strip_blanks
 from fareflow.operators.windows import window_aggregate, window_avg
 from fareflow.plans.context import Inputs
-from fareflow.sources.feed import accepted_feed, decode_feed, rejected_feed, timed_feed
+from fareflow.sources.feed import accepted_feed, decode_feed, rejected_feed, timed_feed, validate_feed
 from fareflow.sources.history import accepted_history, timed_fares
 from fareflow.workspace import materialize
 
@@ -36,8 +36,8 @@ def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     first line of every value is found by one aggregation (pre-aggregated per
     task, so a value sent very often is no hot spot) and counted per batch.
     """
-    validated = Inputs(spark, data_dir).feed_validated()
-    per_batch = validated.groupBy("batch_id").agg(
+    feed = Inputs(spark, data_dir).feed()
+    per_batch = validate_feed(feed).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("parse_ok")).alias("parsed"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
@@ -45,8 +45,8 @@ def feed_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("reason").isNull() & (_delay_seconds() > 60)).alias("late"),
     )
     # Values are grouped by their SHA-256 digest: 32 bytes cross the network
-    # per line instead of the whole line.
-    first_of_value = validated.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(
+    # per line instead of the whole line, and nothing is decoded for it.
+    first_of_value = feed.groupBy(F.unhex(F.sha2("value", 256)).alias("digest")).agg(
         F.min_by("batch_id", "line_id").alias("batch_id")
     )
     firsts = first_of_value.groupBy("batch_id").agg(F.count(F.lit(1)).alias("firsts"))

@@ -235,9 +235,8 @@ def stored_fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
     for i, c in enumerate(cur):
         err = F.col("fare_amount") - (F.lit(c["intercept"]) + F.lit(c["coefficients"][0]) * F.col("distance_km"))
         aggs += [F.avg(F.abs(err)).alias(f"mae_{i}"), F.sqrt(F.avg(err * err)).alias(f"rmse_{i}")]
-    stats = rides.agg(*aggs)
     per_model = [
-        stats.select(
+        F.struct(
             F.lit(c["path"]).alias("path"),
             F.lit(c["model_id"]).cast("bigint").alias("model_id"),
             "rides",
@@ -246,9 +245,7 @@ def stored_fare_model_comparison(spark: SparkSession, data_dir: str) -> DataFram
         )
         for i, c in enumerate(cur)
     ]
-    out = per_model[0]
-    for p in per_model[1:]:
-        out = out.unionByName(p)
+    out = rides.agg(*aggs).select(F.inline(F.array(*per_model)))
     from pyspark.sql import Window
 
     rank = F.row_number().over(Window.orderBy(F.col("mae").asc_nulls_last(), "path"))
