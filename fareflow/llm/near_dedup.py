@@ -6,10 +6,12 @@ least hashes and keeps them in text order, so texts share it only if they have
 the same passages in the same order.  Texts that share a sketch are candidates;
 aligning their shingles decides.
 
-Buckets of equal sketches can be huge.  No pairs within a bucket are listed:
-its members are compared with its most central text, the one that shares most
-sketches with others.  A second pass compares only what the first has not yet
-connected.
+Buckets of equal sketches can be huge, so their pairs are not listed at once.
+Members are first compared with the bucket's most central text, the one that
+shares most sketches with others.  Those that this does not connect are then
+compared with the other members, a few at first and more in each round, as far
+as no link found so far connects them.  In the end any two texts that share a
+sketch have been compared or are in one group.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ SHINGLES_PER_SKETCH = 4
 RANKS_AT_ONCE = 50_000
 """Shingles of a text from which sketches are taken a few at a time, to bound memory."""
 
+FIRST_DRAWN = 8
+"""Members of the largest bucket compared with all others in the first round; each round takes so many times more."""
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(0).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -150,8 +155,8 @@ def _similar(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of ``text`` and ``center`` that share sketches, and ``shared``, how many."""
+def _buckets(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (``bucket``, ``text``, ``size``) of all buckets with several texts, and each bucket's ``center``."""
     members = distinct.select("text", F.explode("keys").alias("bucket"))
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     crowded = materialize(members.join(sizes, "bucket"), "buckets")
@@ -160,8 +165,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     centers = materialize(
         ranked.groupBy("bucket").agg(F.max(F.struct("standing", "text"))["text"].alias("center")), "centers"
     )
-    pairs = crowded.join(centers, "bucket").where("text <> center")
-    return pairs.groupBy("text", "center").agg(F.count("*").alias("shared"))
+    return crowded, centers
 
 
 def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -172,6 +176,44 @@ def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return compared.where(_similar("own", "other")).select("text", "center")
 
 
+def _connected(crowded: DataFrame, centers: DataFrame, contents: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after comparing all members of each bucket that it does not connect.
+
+    Members have been compared with their bucket's center.  Those outside its
+    component are drawn in the order of their digests, more in each round, and
+    compared with all members of other components, but for those drawn before.
+    Components only grow, so two members that were both inside when their turn
+    came are connected.
+    """
+    members, drawn_to, share, drawn = crowded.where("size > 2").select("bucket", "text"), b"", 0.0, FIRST_DRAWN
+    while True:
+        own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
+        main = roots.select(F.col("node").alias("center"), F.col("root").alias("main"))
+        placed = members.join(own, "text", "left").join(centers.join(main, "center", "left"), "bucket").select(
+            "bucket", "text", "center", F.coalesce("own", "text").alias("own"), F.coalesce("main", "center").alias("main")
+        )
+        placed = materialize(placed, "bucket-members")
+        outside = placed.where((F.col("own") != F.col("main")) & (F.col("text") >= F.lit(drawn_to)))
+        waiting = materialize(outside.groupBy("bucket").agg(F.count("*").alias("waiting")), "waiting")
+        most = waiting.agg(F.max("waiting")).first()[0]
+        if not most:
+            return roots
+        share += (1 - share) * min(1, drawn / most)
+        upto = int(share * (1 << 64)).to_bytes(9, "big")[1:] if drawn < most and share < 1 else b"\xff" * 17  # above every digest
+        turn = outside.where(F.col("text") < F.lit(upto)).select(
+            "bucket", F.col("text").alias("drawn"), F.col("own").alias("drawn_root")
+        )
+        members = placed.join(waiting, "bucket", "left_semi")
+        pairs = members.join(turn, "bucket").where(
+            "own <> drawn_root and text <> center and (own = main or text > drawn)"
+        )
+        pairs = materialize(pairs.select("text", F.col("drawn").alias("center")).distinct(), "outside-pairs")
+        links = materialize(_verified(pairs, contents), "outside-links")
+        if not links.isEmpty():
+            roots = components(roots.select("node", "root").union(links))
+        members, drawn_to, drawn = members.select("bucket", "text"), upto, drawn * FIRST_DRAWN
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are at least ``SIMILARITY`` alike, directly or through others.
 
@@ -187,7 +229,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = texts.schema["id"].dataType.simpleString()
     rows = materialize(texts.mapInArrow(_sketched, f"id {id_type}, text binary, keys array<long>"), "sketches")
     distinct = rows.where("keys is not null").dropDuplicates(["text"]).select("text", "keys")
-    pairs = materialize(_candidates(distinct), "candidates")
+    crowded, centers = _buckets(distinct)
+    pairs = crowded.join(centers, "bucket").where("text <> center")
+    pairs = materialize(pairs.groupBy("text", "center").agg(F.count("*").alias("shared")), "candidates")
 
     asked = materialize(pairs.select("text").union(pairs.select("center")).distinct(), "compared-texts")
     contents = materialize(_contents(texts, asked), "shingles")
@@ -201,6 +245,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     more = materialize(_verified(apart.join(closest, ["text", "center"], "left_anti"), contents), "more-links")
     roots = components(links.union(more)) if not more.isEmpty() else roots
+    roots = _connected(crowded, centers, contents, roots)
 
     counted = rows.groupBy("text").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     rooted = counted.join(roots.withColumnRenamed("node", "text"), "text", "left").select(

@@ -70,6 +70,19 @@ def test_copies_around_one_original_are_one_group(spark):
     assert {r["group_id"] for r in found} == {0} and {r["group_size"] for r in found} == {41}
 
 
+def test_copies_whose_original_is_missing(spark):
+    """No copy is like most others, so links run between any two of them."""
+    dice = random.Random(5)
+    base, rows = invented(dice, 300), []
+    for copy in range(120):
+        words = list(base)
+        for at in dice.sample(range(300), 4 + copy % 2):
+            words[at] = f"copy{copy}"
+        rows.append((copy, " ".join(words)))
+    found = near_dedup.near_duplicate_groups(odd_documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == brute_groups(rows)
+
+
 def test_odd_documents(spark):
     rows = [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (None, "only here, with a null id")]
     found = near_dedup.near_duplicate_groups(odd_documents(spark, rows)).collect()
