@@ -121,25 +121,24 @@ class FeedIngestWriter:
 class FirstDeliveryWriter:
     """Emits each trip once: its accepted line with the smallest line id.
 
-    The trip ids already emitted are the writer's own output of earlier
-    epochs; a micro-batch keeps, per trip, its first line and drops trips
-    that were emitted before.
+    Lines can arrive in any order, so a later micro-batch may hold a trip's
+    first line.  Each micro-batch writes its own first line per trip; reading
+    the result takes the first of these.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
+    @staticmethod
+    def _firsts(lines: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*ACCEPTED_COLUMNS), F.col("line_id"))
+        return lines.groupBy("trip_id").agg(first.alias("r")).select("r.*")
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        accepted = accepted_feed(validate_feed(batch))
-        firsts = accepted.groupBy("trip_id").agg(
-            F.min_by(F.struct(*ACCEPTED_COLUMNS), F.col("line_id")).alias("r")
-        ).select("r.*")
-        seen = read_epochs(spark, f"{self.folder}/sink", ACCEPTED_SCHEMA, before=epoch_id).select("trip_id")
-        write_epoch(firsts.join(seen, "trip_id", "left_anti"), f"{self.folder}/sink", epoch_id)
+        write_epoch(self._firsts(accepted_feed(validate_feed(batch))), f"{self.folder}/sink", epoch_id)
 
     def output(self, spark) -> DataFrame:
-        return read_epochs(spark, f"{self.folder}/sink", ACCEPTED_SCHEMA)
+        return self._firsts(read_epochs(spark, f"{self.folder}/sink", ACCEPTED_SCHEMA))
 
 
 class UpsertWriter:

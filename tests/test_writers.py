@@ -48,6 +48,17 @@ def test_first_delivery_over_parts(spark, feed, scratch):
     assert rows(writer.output(spark), ["trip_id", "line_id"]) == rows(first, ["trip_id", "line_id"])
 
 
+def test_first_delivery_when_later_lines_arrive_first(spark, feed, scratch):
+    writer = FirstDeliveryWriter(os.path.join(scratch, "dedup"))
+    lines = feed.where("line_id is not null").unionByName(
+        feed.where("line_id is not null").withColumn("line_id", F.col("line_id") + 10**9)  # all delivered again
+    )
+    for epoch, part in enumerate([lines.where("line_id >= 1000000000"), lines.where("line_id < 1000000000")]):
+        writer(part, epoch)
+    first = accepted_feed(validate_feed(lines)).groupBy("trip_id").agg(F.min("line_id").alias("line_id"))
+    assert rows(writer.output(spark), ["trip_id", "line_id"]) == rows(first, ["trip_id", "line_id"])
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 16])
 def test_upsert_over_parts(spark, feed, scratch, compact_every):
     writer = UpsertWriter(os.path.join(scratch, "upsert"), compact_every=compact_every)
