@@ -1,10 +1,11 @@
 """Take passages out of documents that an earlier document already holds.
 
-Documents overlap when they share a line.  Each is aligned with the earliest
-document of every line it shares, by patience diff over hashes of their lines,
-and blocks of aligned lines that are long enough are deleted from the later
-document.  A line in thousands of documents thus makes one pair for each of
-them, not one for each two, and texts are read only to cut them.
+Documents overlap when they share a passage, a run of lines just long enough to
+be deleted.  Each is aligned with the earliest document of every passage it
+shares, by patience diff over hashes of their lines, and blocks of aligned lines
+that are long enough are deleted from the later document.  A passage in
+thousands of documents thus makes one pair for each of them, not one for each
+two, and texts are read only to cut them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,35 @@ BLOCK_WORDS = 20
 """Words that a block of aligned lines must have to be deleted."""
 
 
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(count, base, np.uint64)]))
+
+
+def passages(
+    lines: np.ndarray, words: np.ndarray, bounds: np.ndarray, least: int = BLOCK_WORDS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of the shortest runs from and up to each line that have ``least`` words.
+
+    ``bounds`` are the places where documents begin and end.  These runs cover
+    every line of any longer block, and the same block has the same runs in
+    every document.
+    """
+    at, sums = np.arange(len(lines)), np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    lengths = np.diff(bounds)
+    ends = np.searchsorted(sums, sums[:-1] + least)
+    starts = np.searchsorted(sums, sums[1:] - least, "right") - 1
+    from_line, to_line = ends <= np.repeat(bounds[1:], lengths), starts >= np.repeat(bounds[:-1], lengths)
+    size = len(lines) + 1
+    runs = np.concatenate([at[from_line] * size + ends[from_line], starts[to_line] * size + at[to_line] + 1])
+    starts, ends = np.divmod(np.unique(runs), size)
+    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lines.view(np.uint64) * _powers(_BASE, len(lines))[:-1])])
+    return starts, ends, ((summed[ends] - summed[starts]) * _powers(_INVERSE, len(lines))[starts]).view(np.int64)
+
+
 def repeated_block_lines(later: list[int], earlier: list[int], words: list[int], least: int = BLOCK_WORDS) -> list[int]:
     """Lines of ``later`` in blocks that ``earlier`` has too, each of at least ``least`` words."""
     found, block, last = [], [], None
@@ -42,6 +72,15 @@ def _repeated(later: pa.Array, earlier: pa.Array, words: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _passage_hashes(lines: pa.Array, words: pa.Array) -> pa.Array:
+    bounds = lines.offsets.to_numpy()
+    own = slice(bounds[0], bounds[-1])
+    counts = words.flatten().to_numpy()
+    starts, _, hashes = passages(lines.values.to_numpy()[own], counts, bounds - bounds[0])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds - bounds[0]).astype(np.int32), pa.array(hashes))
+
+
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
 def _word_counts(lines: pa.Array) -> pa.Array:
     bounds, texts = lines.offsets.to_numpy(), lines.values.to_pylist()
@@ -65,11 +104,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         "line-hashes",
     )
-    single = hashed.select("document", F.explode(F.arrays_zip("lines", "words")).alias("line")).where("line.words > 0")
-    owned = single.select("document", F.col("line.lines").alias("line"))
-    first = owned.groupBy("line").agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
-    shared = materialize(first.where("earliest < latest").select("line", "earliest"), "shared-lines")
-    pairs = owned.join(shared, "line").where("earliest < document").select("document", "earliest").distinct()
+    owned = hashed.select("document", F.explode(_passage_hashes("lines", "words")).alias("passage"))
+    first = owned.groupBy("passage").agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
+    shared = materialize(first.where("earliest < latest").select("passage", "earliest"), "shared-passages")
+    pairs = owned.join(shared, "passage").where("earliest < document").select("document", "earliest").distinct()
 
     later = hashed.dropDuplicates(["document"])
     earlier = later.select(F.col("document").alias("earliest"), F.col("lines").alias("earlier_lines"))

@@ -35,6 +35,15 @@ def test_passages_of_several_earlier_documents_and_copies(spark):
     assert found[1][1] == found[2][1] == []
 
 
+def test_passage_whose_lines_also_stand_alone_earlier(spark):
+    dice = random.Random(3)
+    passage = [sentence(dice, 7) for _ in range(4)]
+    rows = [(i, f"{line}\n{sentence(dice)}") for i, line in enumerate(passage)]
+    rows += [(i, "\n".join([sentence(dice), *passage, sentence(dice)])) for i in (10, 11)]
+    found = cut(spark, rows)
+    assert found[11][1] == [1, 2, 3, 4] and not any(found[i][1] for i in (0, 1, 2, 3, 10))
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark):
     long_line = " ".join(f"word{i}" for i in range(30))
     rows = [*enumerate(ODD_TEXTS), (None, long_line), (40, long_line), (40, long_line), (41, long_line)]
