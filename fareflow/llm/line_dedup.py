@@ -3,7 +3,8 @@
 Documents overlap when they share a passage, a run of lines just long enough to
 be deleted.  Each is aligned with the earliest document of every passage it
 shares, by patience diff over hashes of their lines, and blocks of aligned lines
-that are long enough are deleted from the later document.  A passage in
+that are long enough are deleted from the later document, as are passages that
+stand elsewhere or more often in it.  A passage in
 thousands of documents thus makes one pair for each of them, not one for each
 two, and texts are read only to cut them.
 """
@@ -54,16 +55,29 @@ def passages(
 
 
 def repeated_block_lines(later: list[int], earlier: list[int], words: list[int], least: int = BLOCK_WORDS) -> list[int]:
-    """Lines of ``later`` in blocks that ``earlier`` has too, each of at least ``least`` words."""
-    found, block, last = [], [], None
+    """Lines of ``later`` in blocks that ``earlier`` has too, each of at least ``least`` words.
+
+    Alignment finds blocks in the same order.  If it leaves lines that both
+    have, passages that were moved or occur several times are looked up.
+    """
+    found, block, last = set(), [], None
     for i, j in [*patience_matches(later, earlier), (-1, -1)]:
         if last != (i - 1, j - 1):
             if sum(words[k] for k in block) >= least:
-                found += block
+                found.update(block)
             block = []
         block.append(i)
         last = i, j
-    return found
+    known = set(earlier)
+    if any(words[i] and line in known and i not in found for i, line in enumerate(later)):
+        counts = dict(zip(later, words))
+        (starts, ends, own), (_, _, other) = (
+            passages(np.array(lines, np.int64), np.array([counts.get(x, 0) for x in lines]), np.array([0, len(lines)]), least)
+            for lines in (later, earlier)
+        )
+        for start, end in zip(*(at[np.isin(own, other)].tolist() for at in (starts, ends))):
+            found.update(range(start, end))
+    return sorted(found)
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))

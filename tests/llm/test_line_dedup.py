@@ -44,6 +44,27 @@ def test_passage_whose_lines_also_stand_alone_earlier(spark):
     assert found[11][1] == [1, 2, 3, 4] and not any(found[i][1] for i in (0, 1, 2, 3, 10))
 
 
+def test_passages_that_are_moved_or_occur_twice():
+    first, second, words = [1, 2, 3], [4, 5, 6], [8] * 8
+    assert line_dedup.repeated_block_lines([7, *first, 8, *first], [9, *first, 10], words) == [1, 2, 3, 5, 6, 7]
+    assert line_dedup.repeated_block_lines([7, *second, 8, *first], [*first, 9, *second], words) == [1, 2, 3, 5, 6, 7]
+    assert line_dedup.repeated_block_lines([7, 1, 2, 8, 3, 1, 9, 2], [*first, 10], words) == []
+
+
+def test_random_documents_lose_just_the_lines_of_common_blocks():
+    dice = random.Random(6)
+    for _ in range(500):
+        later, earlier = ([dice.randrange(6) for _ in range(dice.randrange(15))] for _ in range(2))
+        words = [5 * line for line in later]
+        expected = set()
+        for i in range(len(later)):
+            for k in range(i + 1, len(later) + 1):
+                if sum(words[i:k]) >= 20 and any(later[i:k] == earlier[j : j + k - i] for j in range(len(earlier))):
+                    expected.update(range(i, k))
+        found = line_dedup.repeated_block_lines(later, earlier, words)
+        assert {i for i in found if words[i]} == {i for i in expected if words[i]}
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark):
     long_line = " ".join(f"word{i}" for i in range(30))
     rows = [*enumerate(ODD_TEXTS), (None, long_line), (40, long_line), (40, long_line), (41, long_line)]
