@@ -26,6 +26,15 @@ CONTEXT_BYTES = 3
 TRAINING_TEXTS = 2_000
 """Labelled texts a language to train on, at most (on average over samples)."""
 
+MEASURED_TEXTS = 200
+"""Held-out texts a language, about, that tell how many bits a byte it usually takes."""
+
+UNUSUAL = 1.5
+"""Times the usual bits that a text of a known language may take; texts in others take over twice as many."""
+
+SPARE_BITS = 64
+"""Bits that any text may take besides, since a few words tell little."""
+
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 19
 
@@ -185,3 +194,48 @@ def identified(text: Column, model: LanguageModel) -> Column:
         return model.classify(texts)
 
     return classify(text)
+
+
+def closest(text: Column, model: LanguageModel) -> Column:
+    """Struct of the ``language`` that codes a text best and the ``bits`` a byte this takes; null without letters."""
+
+    @F.arrow_udf(T.StructType().add("language", "string").add("bits", "double"))
+    def measure(texts: pa.Array) -> pa.Array:
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
+        filled = pc.fill_null(texts, "")
+        if not model.languages or not len(texts):
+            return pa.nulls(len(texts), pa.struct([("language", pa.string()), ("bits", pa.float64())]))
+        lengths = np.concatenate([model.code_lengths(part) for part in text_slices(filled)])
+        size = np.maximum(pc.binary_length(filled).to_numpy(zero_copy_only=False), 1)
+        names = pa.array(np.array(model.languages, object)[lengths.argmin(axis=1)], pa.string())
+        return pa.StructArray.from_arrays(
+            [names, pa.array(lengths.min(axis=1) / size)], ["language", "bits"], mask=pc.invert(letters)
+        )
+
+    return measure(text)
+
+
+def usual_bits(texts: DataFrame, text_col: str = "text", language_col: str = "lang", key_col: str = "doc_id") -> dict[str, float]:
+    """Median bits a byte of labelled texts in each language, under a model that has not seen them."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col(key_col).cast("string")), F.lit(5)) == 0, F.lit(False))
+    model = train(texts.where(~held_out), text_col, language_col, key_col)
+    labelled = texts.where(held_out & F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
+    sample = sampled_by_label(labelled, language_col, key_col, MEASURED_TEXTS)
+    found = sample.select(F.col(language_col).alias("known"), closest(F.col(text_col), model).alias("closest"))
+    medians = found.where("known = closest.language").groupBy("known").agg(F.median("closest.bits")).collect()
+    return dict(map(tuple, medians))
+
+
+def in_known_language(text: Column, model: LanguageModel, usual: dict[str, float]) -> Column:
+    """Whether a text has letters and takes no clearly unusual number of bits in the language closest to it.
+
+    A language without a usual number gets the largest of the others.  If there
+    is none at all, nothing tells languages apart and letters are enough.
+    """
+    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    if not usual:
+        return letters
+    found, limit = closest(text, model), F.lit(max(usual.values()))
+    for language, bits in usual.items():
+        limit = F.when(found["language"] == language, bits).otherwise(limit)
+    return letters & ((found["bits"] - UNUSUAL * limit) * F.octet_length(text) <= SPARE_BITS)
