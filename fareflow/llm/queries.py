@@ -21,6 +21,7 @@ from fareflow.llm import (
     packing,
     piece_codec,
     quality_classifier,
+    secrets,
     token_files,
     url_filter,
 )
@@ -148,3 +149,19 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), quality_classifier.quality(F.col("text"), model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and tokens, with their number by kind."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    marked = F.filter("secrets", lambda s: s["kind"] != "guess")
+
+    def places(listed: Column | str) -> Column:
+        return F.array_join(F.transform(listed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, secrets.KINDS), F.sha2(places(marked), 256).alias("base_sha256"), places("secrets").alias("spans")
+    )
