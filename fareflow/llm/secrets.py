@@ -42,6 +42,9 @@ CREDENTIAL = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 
+# Where one of these may begin, in lower-case text.  Looking for these places first is several times faster.
+_MAY_BEGIN = re.compile(rb"p(?=ass|wd|rivate)|s(?=ecret)|t(?=oken)|c(?=redential)|a(?=pi|ccess|uth)|:(?=//)")
+
 GUESS_BITS = 35.0
 """A value is a secret if it takes at least 2^35 guesses."""
 
@@ -58,7 +61,7 @@ DATE_BITS = math.log2(366 * 200)
 PART_BITS = 1.0
 """Cost of each further part of a value."""
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]{%d,}" % SHORTEST_WORD)
 _NEXT_KEY = {(a, b) for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 _PLACE = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType())
 _SCANNED = (
@@ -68,16 +71,25 @@ _SCANNED = (
 )
 
 
+def _matches(pattern: re.Pattern[str], text: str) -> Iterator[re.Match[str]]:
+    """What ``finditer`` finds for a pattern whose matches begin where ``_MAY_BEGIN`` does."""
+    end = 0
+    for place in _MAY_BEGIN.finditer(text.encode("ascii", "replace").lower()):
+        if place.start() >= end and (match := pattern.match(text, place.start())):
+            yield match
+            end = match.end()
+
+
 def marked_secrets(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the secrets that show by their form."""
-    found = [(*m.span(), "assign") for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
+    found = [(*m.span(), "assign") for m in _matches(ASSIGNED, text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
     return found + [(*m.span(), "hex") for m in HEX_KEY.finditer(text)]
 
 
 def credential_values(text: str) -> list[tuple[int, int, str]]:
     """Start, end and text of the values that stand where credentials stand."""
-    return [(*m.span(m.lastindex), m[m.lastindex]) for m in CREDENTIAL.finditer(text)]
+    return [(*m.span(m.lastindex), m[m.lastindex]) for m in _matches(CREDENTIAL, text)]
 
 
 def _character_bits(character: str) -> float:
@@ -142,7 +154,7 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(0).to_pylist():
             at = 0
             for start, end, _ in [*credential_values(text), (len(text), len(text), "")]:
-                counts.update(w for w in _WORD.findall(text[at:start].lower()) if SHORTEST_WORD <= len(w) <= LONGEST_WORD)
+                counts.update(_WORD.findall(text[at:start].lower()))
                 at = end
             if len(counts) > WORDS_KEPT:
                 yield passed_on()
@@ -155,7 +167,7 @@ def word_bits(texts: DataFrame) -> DataFrame:
     A word's bits are its share of all words, or that of a vocabulary in which
     all words are equally likely if this is less.
     """
-    words = texts.na.drop().mapInArrow(_counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = texts.na.drop().mapInArrow(_counted, "word string, n long").where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
     words = materialize(words, "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     return words.select("word", F.least(F.log2(F.lit(total) / F.col("n")), F.log2(F.lit(distinct))).alias("bits"))
