@@ -60,7 +60,8 @@ def split_words(texts: pa.Array, at_punctuation: bool = False) -> tuple[pa.Array
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or bounds[-1] == bounds[0]:
         return pa.array([], pa.large_string()), np.zeros(len(texts) + 1, np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[: bounds[-1]]
+    own = texts.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0])  # other slices share the buffer
+    data, bounds = np.frombuffer(own, np.uint8), bounds - bounds[0]
     cut = np.zeros(len(data), bool)
     cut[1:-1] = (data[1:-1] == 0x20) & _BEFORE_CUT[data[:-2]] & _AFTER_CUT[data[2:]]
     if at_punctuation:
@@ -69,9 +70,8 @@ def split_words(texts: pa.Array, at_punctuation: bool = False) -> tuple[pa.Array
     spaces_at_end = bounds[1:][filled] - 1
     cut[spaces_at_end[data[spaces_at_end] == 0x20]] = False
     cut[bounds[:-1][filled]] = True
-    starts = np.flatnonzero(cut[bounds[0] :]) + bounds[0]
-    offsets = np.append(starts, bounds[-1])
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), texts.buffers()[2])
+    starts = np.flatnonzero(cut)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, bounds[-1])), own)
     return words, np.searchsorted(starts, bounds)
 
 
