@@ -10,6 +10,7 @@ the ids of words it has met, up to a fixed number.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -113,13 +114,13 @@ def _encode_slice(
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer of a file and the words it has encoded in this worker."""
+    """The tokenizer of a file, a pattern of its special tokens' names, and the words it has encoded in this worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a special token's name within a text is plain text
-    return tokenizer, {}
+    names = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    return tokenizer, names, {}
 
 
 def forgetting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +134,22 @@ def forgetting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_with_tokenizer(texts: pa.Array, tokenizer_file: str) -> pa.Array:
-    """Ids that the ``tokenizers`` library gives each text, without added special tokens."""
-    tokenizer, known = _tokenizer(tokenizer_file)
+    """Ids that the ``tokenizers`` library gives each text, without added special tokens.
+
+    The name of a special token within a text becomes that token.  It can hold
+    places where words are cut, so such texts are encoded whole.
+    """
+    tokenizer, names, known = _tokenizer(tokenizer_file)
 
     def encode(words: Sequence[str]) -> list[Sequence[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return encode_by_word(texts, encode, known, at_punctuation=True)
+    texts = pc.fill_null(texts, "")
+    named = pc.match_substring_regex(texts, names) if names else pa.array(np.zeros(len(texts), bool))
+    if not named.true_count:
+        return encode_by_word(texts, encode, known, at_punctuation=True)
+    by_word = encode_by_word(pc.if_else(named, "", texts), encode, known, at_punctuation=True)
+    whole = pa.array(encode(texts.filter(named).to_pylist()), by_word.type)
+    at = np.arange(len(texts))
+    at[named.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(whole))
+    return pa.concat_arrays([by_word, whole]).take(pa.array(at))
