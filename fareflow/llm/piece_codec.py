@@ -46,6 +46,7 @@ class PieceEncoder:
                 self.scores[piece] = self.library.get_score(i)
                 self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        self.longest_piece = max(map(len, self.scores))
         # The longest other piece that each piece begins with.
         for piece in self.scores:
             begins = (piece[:length] for length in range(len(piece) - 1, 0, -1))
@@ -71,9 +72,9 @@ class PieceEncoder:
     def encode_word(self, word: str) -> list[int]:
         """Ids of a word; its spaces count as U+2581, and characters without a piece become their bytes."""
         word = word.replace(" ", SPACE)
-        ids, at = [], 0
+        ids, at, failed = [], 0, bytearray(len(word) // 8 + 1)
         while at < len(word):
-            found, at = self._cover(word, at)
+            found, at = self._cover(word, at, failed)
             ids += found
             if at < len(word):
                 ids += [self.bytes[value] for value in word[at].encode()]
@@ -84,21 +85,24 @@ class PieceEncoder:
         """The longest piece at a position, or -1 at the word's end or a character without a piece."""
         if at == len(word):
             return -1
-        last, piece = next(self.automaton.iter_long(word, at), (-1, -1))
-        return piece if last + 1 - len(self.pieces[piece]) == at else -1
+        last, piece = next(self.automaton.iter_long(word[at : at + self.longest_piece]), (-1, -1))
+        return piece if last + 1 == len(self.pieces[piece]) else -1
 
-    def _cover(self, word: str, begin: int) -> tuple[list[int], int]:
-        """Compatible pieces from ``begin`` up to the next character without a piece."""
-        failed, path, at, before = 0, [], begin, -1
+    def _cover(self, word: str, begin: int, failed: bytearray) -> tuple[list[int], int]:
+        """Compatible pieces from ``begin`` up to the next character without a piece.
+
+        ``failed`` has a bit for every position from which no pieces lead on.
+        """
+        path, at, before = [], begin, -1
         piece = self._longest(word, at)
         while piece >= 0 or at > begin:
             while piece >= 0:
                 end = at + len(self.pieces[piece])
-                if not failed >> (end - begin) & 1 and self.compatible(before, piece):
+                if not failed[end >> 3] >> (end & 7) & 1 and self.compatible(before, piece):
                     break
                 piece = self.shorter[piece]
             if piece < 0:
-                failed |= 1 << (at - begin)
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = path.pop()
                 at -= len(self.pieces[piece])
                 before, piece = path[-1] if path else -1, self.shorter[piece]

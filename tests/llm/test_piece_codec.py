@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def test_ids_equal_the_library_s(model_file):
         assert ids == library.encode(text), text
 
 
+def test_a_very_long_text_without_spaces_takes_seconds(model_file):
+    dice = random.Random(6)
+    texts = ["".join(dice.choices(alphabet, k=1_000_000)) for alphabet in ("aeinorstlhd", "漢字かなé")]
+    began = time.monotonic()
+    found = piece_codec.encode_pieces(pa.array(texts), model_file).to_pylist()
+    assert time.monotonic() - began < 120
+    assert found == SentencePieceProcessor(model_file=model_file).encode(texts)
+
+
 def test_digests_cover_every_document(spark, model_file):
     library = SentencePieceProcessor(model_file=model_file)
     digest = piece_codec.round_trip_digest(model_file)
