@@ -2,6 +2,7 @@
 
     python -m fareflow fare_deviation_batch /data/rides /out/fare_deviation
     python -m fareflow trend_model_fit_or_load /data/rides /out/model --state /shared/fareflow
+    python -m fareflow live /data/history_csv /data/feed /shared/fareflow
     python -m fareflow --list
 """
 
@@ -14,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import feed_jobs, history_jobs, model_jobs, scoring_jobs, stream_jobs
+from fareflow.plans import feed_jobs, history_jobs, live_jobs, model_jobs, review_jobs, scoring_jobs, stream_jobs
 from fareflow.workspace import STATE_SETTING
 
-MODULES = (history_jobs, model_jobs, feed_jobs, scoring_jobs, stream_jobs)
+MODULES = (history_jobs, model_jobs, review_jobs, feed_jobs, scoring_jobs, stream_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -32,7 +33,10 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="fareflow", description="Run a fareflow job.")
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["live"]:
+        return live_jobs.main(argv[1:])
+    parser = argparse.ArgumentParser(prog="fareflow", description="Run a fareflow job, or both live jobs (fareflow live --help).")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder with ride_history, ride_feed, model_store")
     parser.add_argument("output", nargs="?", help="Parquet folder for the result (replaced)")

@@ -8,6 +8,8 @@ and a line that is not a JSON object becomes a row of nulls with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,8 +35,8 @@ _STRICT = {"allowSingleQuotes": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT} | _STRICT
 
 
-def decode_ride(value: Column) -> Column:
-    """Decode a JSON line into ``struct<RIDE_SCHEMA fields..., parse_ok>``.
+def decode_ride(value: Column, extra: Sequence[T.StructField] = ()) -> Column:
+    """Decode a JSON line into ``struct<RIDE_SCHEMA fields..., extra fields..., parse_ok>``.
 
     Spark's JSON reader matches field names case-sensitively, turns a value of
     the wrong type (a quoted number, a fraction or an out-of-range number for
@@ -43,13 +45,13 @@ def decode_ride(value: Column) -> Column:
     the first object of a line, so a line is checked again as a list with one
     object; clean lines with a single pair of braces skip that second parse.
     """
-    parsed = F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(value, T.StructType([*_PARSE_SCHEMA, *extra]), _PARSE_OPTIONS)
     clean = parsed.isNotNull() & parsed[_CORRUPT].isNull() & value.rlike(r"^\s*\{[^{}]*\}\s*$")
     parse_ok = F.when(clean, F.lit(True)).otherwise(is_json_object(value))
     fields = []
-    for name in RIDE_FIELDS:
+    for name in [*RIDE_FIELDS, *(f.name for f in extra)]:
         field = parsed[name]
-        if name in NUMBER_FIELDS:
+        if name in NUMBER_FIELDS or any(f.name == name and f.dataType == T.DoubleType() for f in extra):
             field = _not_from_text(field, value, name)
         elif name in TEXT_FIELDS:
             field = _as_written(field, value, name)
@@ -105,6 +107,12 @@ def encode_ride(
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (white space around it allowed)."""
+    """True when the text is one JSON object (white space around it allowed).
+
+    The reader stops at a closing bracket, so a text that closes the list itself
+    could hide what follows; the text must also fit before another field.
+    """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    followed = F.from_json(F.concat(F.lit('{"text":'), text, F.lit(',"end":1}')), "end int", _STRICT)
+    single = (F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull() & (followed["end"] == 1)
+    return F.coalesce(single, F.lit(False))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -187,3 +188,47 @@ def fit_summary(df: DataFrame, model: LinearModel, x: str, y: str) -> DataFrame:
     return stats.select(
         F.col("n").cast("bigint").alias("n"), "mean_fare", "rmse", "mae", r2.alias("r2")
     )
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Number, means and covariances of some columns: all that least-squares fits among them need."""
+
+    columns: tuple[str, ...]
+    rows: int
+    means: np.ndarray
+    covariances: np.ndarray
+
+    def fit(self, features: Sequence[str], label: str) -> LinearModel:
+        """``label`` as a linear function of ``features`` with an intercept.
+
+        Features that depend on each other share their effect in the way that
+        keeps the scaled coefficients smallest; a constant one gets 0.
+        """
+        if self.rows == 0:
+            raise ValueError("training dataset is empty")
+        at, to = [self.columns.index(f) for f in features], self.columns.index(label)
+        spread = np.sqrt(np.diag(self.covariances)[at])
+        scale = np.divide(1, spread, out=np.zeros(len(at)), where=spread > 0)
+        correlations = self.covariances[np.ix_(at, at)] * np.outer(scale, scale)
+        solved = np.linalg.lstsq(correlations, self.covariances[at, to] * scale, rcond=1e-11)[0] * scale
+        return LinearModel(
+            features=tuple(features),
+            coefficients=tuple(solved.tolist()),
+            intercept=float(self.means[to] - solved @ self.means[at]),
+            label=label,
+            extras={"rows": self.rows},
+        )
+
+
+def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of ``columns``, which have no nulls, in one aggregation."""
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    row = df.agg(
+        F.count(F.lit(1)), *(F.avg(c) for c in columns), *(F.covar_pop(columns[i], columns[j]) for i, j in pairs)
+    ).first()
+    values = [float(v or 0) for v in row[1:]]
+    covariances = np.zeros((len(columns), len(columns)))
+    for (i, j), value in zip(pairs, values[len(columns) :], strict=True):
+        covariances[i, j] = covariances[j, i] = value
+    return Moments(tuple(columns), int(row[0]), np.array(values[: len(columns)]), covariances)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareflow.functions.calendar import hour_of_day, utc_date
 from fareflow.functions.parsing import strip_blanks
@@ -223,10 +224,11 @@ def zone_fare_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     without a zone form the row with a null zone.  Shows whether pricing
     differs by zone, which the distance-only fare model cannot see.
     """
-    validated = Inputs(spark, data_dir).feed_validated()
+    optional = [T.StructField(name, T.StringType()) for name in ("zone", "surge")]
+    validated = validate_feed(Inputs(spark, data_dir).feed(), extra=optional)
     rides = validated.where(F.col("reason").isNull()).select(
-        F.get_json_object("value", "$.zone").alias("zone"),
-        F.get_json_object("value", "$.surge").try_cast("double").alias("surge"),
+        "zone",
+        F.col("surge").try_cast("double").alias("surge"),
         "fare_amount",
         F.when(F.col("distance_km") > 0, F.col("fare_amount") / F.col("distance_km")).alias("per_km"),
     )

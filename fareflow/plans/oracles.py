@@ -653,3 +653,76 @@ SELECT e.window_start, t.window_end, t.avg_fare, t.predicted_next_avg_fare,
          AS corrected
 FROM emitted e JOIN trend t ON t.window_start = e.window_start
 """
+
+FARE_LINE_OF_EARLIER_WEEKS = _TYPED_HISTORY + """
+, used AS (
+  SELECT distance, fare, CAST(date_trunc('week', event_time AT TIME ZONE 'UTC') AS DATE) AS week_start
+  FROM typed WHERE distance IS NOT NULL AND fare IS NOT NULL AND event_time IS NOT NULL),
+weeks AS (SELECT DISTINCT week_start FROM used),
+lines AS (
+  SELECT w.week_start, count(*) AS train_rides,
+         CASE WHEN min(distance) < max(distance) THEN regr_slope(fare, distance) ELSE 0 END AS slope,
+         avg(fare) - slope * avg(distance) AS intercept
+  FROM weeks w JOIN used u ON u.week_start < w.week_start GROUP BY 1)
+SELECT week_start, train_rides, count(*) AS test_rides, slope, intercept,
+       avg(abs(fare - intercept - slope * distance)) AS mae,
+       sqrt(avg((fare - intercept - slope * distance) ** 2)) AS rmse
+FROM used JOIN lines USING (week_start) GROUP BY ALL
+"""
+
+# The stored fare model is complete in these tables.
+REFITTED_AGAINST_STORED_FARE_MODEL = _HISTORY_AND_FEED + """
+, models AS (
+  SELECT 'stored' AS model, intercept, coefficients[1] AS slope FROM (
+    SELECT * FROM model_store WHERE path = 'models/fare_model' ORDER BY saved_at DESC, model_id DESC LIMIT 1)
+  UNION ALL
+  SELECT 'refitted', regr_intercept(fare, distance), regr_slope(fare, distance)
+  FROM typed WHERE distance IS NOT NULL AND fare IS NOT NULL),
+errors AS (
+  SELECT model, intercept, slope, count(*) AS rides, avg(abs(fare_amount - intercept - slope * distance_km)) AS mae
+  FROM models, rides GROUP BY ALL)
+SELECT *, coalesce(mae < (SELECT mae FROM errors WHERE model = 'stored'), false)
+          OR (model = 'stored' AND mae <= (SELECT mae FROM errors WHERE model = 'refitted')) AS in_effect
+FROM errors
+"""
+
+FIRST_ALERT_PER_TRIP = _HISTORY_AND_FEED + r"""
+, fare_model AS (
+  SELECT coefficients[1] AS b, intercept AS a FROM model_store WHERE path = 'models/fare_model'
+  ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+past AS (
+  SELECT abs(fare - (a + b * distance)) AS deviation FROM typed, fare_model
+  WHERE distance IS NOT NULL AND fare IS NOT NULL),
+ranked AS (SELECT deviation, row_number() OVER (ORDER BY deviation) AS n, count(*) OVER () AS total FROM past),
+past_limit AS (SELECT min(deviation) AS threshold FROM ranked WHERE 100 * n >= 99 * total)
+SELECT lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS trip_id, line_id, driver_id, distance_km, fare_amount,
+       a + b * distance_km AS predicted_fare, abs(fare_amount - (a + b * distance_km)) AS deviation, threshold
+FROM rides, fare_model, past_limit WHERE abs(fare_amount - (a + b * distance_km)) > threshold
+QUALIFY row_number() OVER (PARTITION BY lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) ORDER BY line_id) = 1
+"""
+
+HISTORY_RIDES_UNDER_THE_SAVE_IN_FORCE = "WITH accepted AS (" + ACCEPTED_HISTORY_RIDES + """),
+saves AS (
+  SELECT saved_at, model_id, intercept, coefficients[1] AS slope,
+         coalesce(json_valid(metadata) AND json_extract_string(CASE WHEN json_valid(metadata) THEN metadata END, '$.paramMap.labelCol') = 'fare_amount'
+           AND len(coefficients) = 1 AND intercept IS NOT NULL, false) AS complete
+  FROM model_store WHERE path = 'models/fare_model'
+  QUALIFY row_number() OVER (PARTITION BY saved_at ORDER BY model_id DESC) = 1)
+SELECT trip_id, driver_id, distance_km, fare_amount, event_time, CASE WHEN complete THEN model_id END AS model_id,
+       CASE WHEN complete THEN intercept + slope * distance_km END AS predicted_fare,
+       CASE WHEN complete THEN abs(fare_amount - (intercept + slope * distance_km)) END AS deviation
+FROM accepted ASOF LEFT JOIN saves ON accepted.event_time >= saves.saved_at
+"""
+
+ERRORS_AGAINST_THE_LAST_FIVE_MINUTES = _SCORED_FEED + """
+, errors AS (
+  SELECT r.line_id, r.trip_id, r.driver_id, r.event_time, r.fare_amount, a + b * r.distance_km AS predicted_fare,
+         r.fare_amount - (a + b * r.distance_km) AS error, epoch_us(r.event_time) AS t
+  FROM rides r, fare_model),
+levels AS (
+  SELECT *, count(*) OVER recent AS recent_rides, avg(error) OVER recent AS recent_error
+  FROM errors WINDOW recent AS (ORDER BY t RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING))
+SELECT line_id, trip_id, driver_id, event_time, fare_amount, predicted_fare, abs(error) AS deviation, recent_rides,
+       recent_error, abs(error - recent_error) AS adjusted_deviation
+FROM levels
+"""

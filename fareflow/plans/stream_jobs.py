@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.functions.calendar import hour_of_day, minute_of_hour
+from fareflow.operators.ranks import value_at_share
 from fareflow.operators.regression import LinearModel
 from fareflow.operators.scoring import has_distance
 from fareflow.operators.watermark import fare_partials, mean_of, replay_watermark
@@ -22,6 +23,7 @@ from fareflow.plans.context import Inputs
 from fareflow.plans.model_jobs import fare_model_in_effect, trend_model_in_effect
 from fareflow.plans.scoring_jobs import trend_windows
 from fareflow.sources.feed import typed_feed
+from fareflow.sources.history import fare_training_rows
 from fareflow.streaming.epochs import write_epoch
 from fareflow.streaming.sources import (
     feed_file_stream,
@@ -31,13 +33,14 @@ from fareflow.streaming.sources import (
 )
 from fareflow.streaming.windows import WindowReplayWriter
 from fareflow.streaming.writers import (
+    AlertWriter,
     DeviationWriter,
     FeedIngestWriter,
     FirstDeliveryWriter,
     HistoryLoadWriter,
     UpsertWriter,
 )
-from fareflow.workspace import table_path
+from fareflow.workspace import materialize, table_path
 
 # Arrival batch at which the restart jobs stop their first run
 # (arrivals before 2026-03-05 12:00 UTC).
@@ -63,14 +66,18 @@ def drain(stream: DataFrame, writer, checkpoint: str) -> None:
         writer.end_run(stream.sparkSession)
 
 
-def _feed(inputs: Inputs) -> DataFrame:
-    """The feed table as a stream, whether it is one file or a folder of part files.
+def feed_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A feed table as a stream, whether it is one file or a folder of part files.
 
     Spark streams a single file only if its path is a pattern, so the last
     character is written as one.
     """
-    path = table_path(inputs.data_dir, "ride_feed")
-    return feed_file_stream(inputs.spark, f"{path[:-1]}[{path[-1]}]", max_files=FILES_PER_BATCH)
+    path = path.rstrip("/")
+    return feed_file_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files=FILES_PER_BATCH)
+
+
+def _feed(inputs: Inputs) -> DataFrame:
+    return feed_table_stream(inputs.spark, table_path(inputs.data_dir, "ride_feed"))
 
 
 def _two_deliveries(inputs: Inputs, writer, landing: str) -> None:
@@ -78,9 +85,9 @@ def _two_deliveries(inputs: Inputs, writer, landing: str) -> None:
     feed = inputs.feed()
     checkpoint = f"{inputs.run}/checkpoint"
     stage_feed(feed.where(F.col("batch_id") < RESTART_BATCH), landing)
-    drain(feed_file_stream(inputs.spark, landing), writer, checkpoint)
+    drain(feed_file_stream(inputs.spark, landing, FILES_PER_BATCH), writer, checkpoint)
     stage_feed(feed.where(F.col("batch_id") >= RESTART_BATCH), landing)
-    drain(feed_file_stream(inputs.spark, landing), writer, checkpoint)
+    drain(feed_file_stream(inputs.spark, landing, FILES_PER_BATCH), writer, checkpoint)
 
 
 # Fare deviation -----------------------------------------------------------
@@ -101,10 +108,10 @@ def fare_deviation_stream_restart(spark: SparkSession, data_dir: str) -> DataFra
     feed = inputs.feed()
     landing, checkpoint = f"{inputs.run}/landing", f"{inputs.run}/checkpoint"
     stage_feed(feed.where(F.col("batch_id") < RESTART_BATCH), landing)
-    drain(feed_file_stream(spark, landing), DeviationWriter(inputs.run, model), checkpoint)
+    drain(feed_file_stream(spark, landing, FILES_PER_BATCH), DeviationWriter(inputs.run, model), checkpoint)
     stage_feed(feed.where(F.col("batch_id") >= RESTART_BATCH), landing)
     resumed = DeviationWriter(inputs.run, fare_model_in_effect(inputs))
-    drain(feed_file_stream(spark, landing), resumed, checkpoint)
+    drain(feed_file_stream(spark, landing, FILES_PER_BATCH), resumed, checkpoint)
     return resumed.output(spark)
 
 
@@ -302,9 +309,9 @@ def history_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, checkpoint = f"{inputs.run}/landing", f"{inputs.run}/checkpoint"
     first, second = inputs.history_text().randomSplit([0.5, 0.5], seed=17)
     writer = HistoryLoadWriter(inputs.run)
-    stage_history_csv(first, landing, files=4)
+    stage_history_csv(first, landing)
     drain(history_csv_stream(spark, landing), writer, checkpoint)
-    stage_history_csv(second, landing, files=4)
+    stage_history_csv(second, landing)
     drain(history_csv_stream(spark, landing), writer, checkpoint)
     return writer.output(spark)
 
@@ -408,3 +415,25 @@ def late_ride_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.first("late_threshold").alias("watermark"),
         )
     )
+
+
+# Alerts -----------------------------------------------------------------------
+
+
+def deviation_threshold(inputs: Inputs, model: LinearModel, share: str) -> float:
+    """The smallest fare deviation that at least ``share`` of the past rides do not exceed."""
+    past = fare_training_rows(inputs.history_typed(("distance", "fare")))
+    deviation = F.abs(F.col("fare_amount") - model.predict(F.col("distance_km")))
+    found = value_at_share(materialize(past.select(deviation.alias("deviation")), "past-deviations"), "deviation", share)
+    if found is None:
+        raise ValueError("no past rides to set a threshold by")
+    return found
+
+
+def fare_alert_stream(spark: SparkSession, data_dir: str, share: str = "0.99") -> DataFrame:
+    """One alert for each feed trip whose fare deviates more than ``share`` of past rides did."""
+    inputs = Inputs(spark, data_dir, "fare_alert_stream")
+    model = fare_model_in_effect(inputs)
+    writer = AlertWriter(inputs.run, model, deviation_threshold(inputs, model, share))
+    drain(_feed(inputs), writer, f"{inputs.run}/checkpoint")
+    return writer.output(spark)

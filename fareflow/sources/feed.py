@@ -10,6 +10,8 @@ than NaN.  Works the same on a table and on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +39,9 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _typed_lines(feed: DataFrame, keep: list[str], with_time: bool) -> DataFrame:
-    decoded = feed.select(*keep, decode_ride(F.col("value")).alias("_ride"))
-    fields = [F.col(f"_ride.{name}").alias(name) for name in [*RIDE_FIELDS, "parse_ok"]]
+def _typed_lines(feed: DataFrame, keep: list[str], with_time: bool, extra: Sequence[T.StructField] = ()) -> DataFrame:
+    decoded = feed.select(*keep, decode_ride(F.col("value"), extra).alias("_ride"))
+    fields = [F.col(f"_ride.{name}").alias(name) for name in [*RIDE_FIELDS, *(f.name for f in extra), "parse_ok"]]
     if with_time:
         fields.append(parse_event_time(F.col("_ride.timestamp")).alias("event_time"))
     return unnest_once(decoded, keep, F.struct(*fields))
@@ -68,12 +70,13 @@ def feed_reject_reason() -> Column:
     )
 
 
-def validate_feed(feed: DataFrame) -> DataFrame:
+def validate_feed(feed: DataFrame, extra: Sequence[T.StructField] = ()) -> DataFrame:
     """Decoded lines with ``event_time`` and ``reason`` (null when accepted).
 
     The raw ``value`` is kept so rejected lines can be quarantined as received.
+    ``extra`` names optional fields of a line to decode as well.
     """
-    typed = _typed_lines(feed, [*FEED_KEYS, "value"], with_time=True)
+    typed = _typed_lines(feed, [*FEED_KEYS, "value"], with_time=True, extra=extra)
     return typed.withColumn("reason", feed_reject_reason())
 
 

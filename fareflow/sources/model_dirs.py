@@ -10,11 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.operators.regression import LinearModel
 
 
+def is_complete_model_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a model folder exists and has both its metadata and its data part."""
+    try:
+        return not (spark.read.text(f"{path}/metadata").isEmpty() or spark.read.parquet(f"{path}/data").isEmpty())
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def load_model_dir(path: str, features: Sequence[str], label: str) -> LinearModel:
     """The linear model saved at ``path`` (a regression or a pipeline ending in one)."""
     from pyspark.ml import PipelineModel

@@ -28,19 +28,19 @@ def _missing(exc: Exception) -> bool:
 
 
 def read_epochs(
-    spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, before: int | None = None, keep_epoch: bool = False
 ) -> DataFrame:
-    """All rows written to ``folder`` (only epochs below ``before`` if given)."""
+    """All rows written to ``folder`` (only epochs below ``before`` if given), with their ``epoch`` if asked for."""
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(folder)
     except Exception as exc:
         if _missing(exc):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], full if keep_epoch else schema)
         raise
     if before is not None:
         df = df.where(F.col("epoch") < F.lit(int(before)))
-    return df.select(*schema.names)
+    return df if keep_epoch else df.select(*schema.names)
 
 
 def latest_epoch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:

@@ -46,6 +46,6 @@ def history_csv_stream(spark: SparkSession, folder: str, max_files: int | None =
     return reader.csv(folder)
 
 
-def stage_history_csv(history_text: DataFrame, landing: str, files: int = 1) -> None:
-    """Land history rows as new CSV files (with header) in a folder."""
-    history_text.repartition(files).write.mode("append").options(**CSV_WRITE_OPTIONS).csv(landing)
+def stage_history_csv(history_text: DataFrame, landing: str) -> None:
+    """Land history rows as new CSV files (with header) in a folder, one for each partition."""
+    history_text.write.mode("append").options(**CSV_WRITE_OPTIONS).csv(landing)

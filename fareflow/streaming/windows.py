@@ -155,5 +155,11 @@ class WindowReplayWriter:
             result.unpersist()
 
     def output(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every row the writer has emitted so far."""
-        return read_epochs(spark, self.sink, schema)
+        """Every row the writer has emitted so far.
+
+        The clock is written last.  Rows of a run end that failed before that
+        are left out: the next run end emits their windows.
+        """
+        ended = read_epochs(spark, self._clock, T.StructType([T.StructField("marker", T.IntegerType())]), keep_epoch=True)
+        rows = read_epochs(spark, self.sink, schema, keep_epoch=True)
+        return rows.join(F.broadcast(ended.select("epoch")), "epoch", "left_semi").select(*schema.names)

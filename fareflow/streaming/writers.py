@@ -232,3 +232,49 @@ class HistoryLoadWriter:
 
     def output(self, spark) -> DataFrame:
         return read_epochs(spark, f"{self.folder}/rides", RIDES_SCHEMA)
+
+
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("driver_id", T.IntegerType()),
+        T.StructField("distance_km", T.DoubleType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("predicted_fare", T.DoubleType()),
+        T.StructField("deviation", T.DoubleType()),
+        T.StructField("threshold", T.DoubleType()),
+    ]
+)
+
+
+class AlertWriter:
+    """One alert for each trip with a fare that deviates by more than a threshold.
+
+    A trip counts by its trimmed, lower-cased id and is reported by its line
+    with the smallest id.  Lines of trips with an earlier alert raise no second
+    one; only a line that was delivered before that alert's own, but arrived
+    after it, takes its place when the alerts are read.
+    """
+
+    def __init__(self, folder: str, model: LinearModel, threshold: float):
+        self.folder = folder
+        self.model = model
+        self.threshold = threshold
+
+    @staticmethod
+    def _firsts(alerts: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*ALERT_SCHEMA.names[1:]), F.col("line_id"))
+        return alerts.groupBy("trip_id").agg(first.alias("alert")).select("trip_id", "alert.*")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        rides = accepted_feed(validate_feed(batch)).withColumn("trip_id", F.lower(strip_blanks(F.col("trip_id"))))
+        scored = score_fares(rides, self.model, keep=("line_id",)).where(F.col("deviation") > self.threshold)
+        firsts = self._firsts(scored.withColumn("threshold", F.lit(self.threshold)))
+        earlier = read_epochs(batch.sparkSession, f"{self.folder}/alerts", ALERT_SCHEMA, before=epoch_id)
+        raised = earlier.groupBy("trip_id").agg(F.min("line_id").alias("raised"))
+        new = firsts.join(raised, "trip_id", "left").where("raised is null or line_id < raised")
+        write_epoch(new.select(*ALERT_SCHEMA.names), f"{self.folder}/alerts", epoch_id)
+
+    def output(self, spark) -> DataFrame:
+        return self._firsts(read_epochs(spark, f"{self.folder}/alerts", ALERT_SCHEMA))

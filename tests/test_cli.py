@@ -3,6 +3,8 @@
 import os
 
 from fareflow.__main__ import jobs, main
+from fareflow.plans import scoring_jobs
+from fareflow.streaming.sources import stage_feed, stage_history_csv
 
 
 def test_lists_every_job():
@@ -15,3 +17,17 @@ def test_runs_a_job_into_parquet(spark, sf_small, scratch):
     out = os.path.join(scratch, "status")
     assert main(["model_store_status", sf_small, out]) == 0
     assert spark.read.parquet(out).count() == 6
+
+
+def test_live_jobs_go_on_where_they_were(spark, sf_small, scratch, capsys):
+    """Half of the feed has arrived at the first start, the rest before the second."""
+    feed = spark.read.parquet(f"{sf_small}/ride_feed.parquet")
+    stage_history_csv(spark.read.parquet(f"{sf_small}/ride_history.parquet"), f"{scratch}/history")
+    command, reports = ["live", f"{scratch}/history", f"{scratch}/feed", f"{scratch}/state", "--once"], []
+    for part in ("line_id % 2 = 0", "line_id % 2 = 1"):
+        stage_feed(feed.where(part), f"{scratch}/feed")
+        assert main(command) == 0
+        reports.append(capsys.readouterr().out)
+    assert reports[0].count("model fitted") == 2 and reports[1].count("model loaded") == 2
+    scored = spark.read.parquet(f"{scratch}/state/fare_deviation/sink").count()
+    assert scored == scoring_jobs.fare_deviation_batch(spark, sf_small).count()

@@ -13,7 +13,7 @@ def test_csv_round_trip_keeps_every_value(spark, data_root, scratch):
     # fare field holding several lines.
     table = spark.read.parquet(table_path(f"{data_root}/odd", "ride_history"))
     folder = os.path.join(scratch, "csv")
-    stage_history_csv(table, folder, files=3)
+    stage_history_csv(table.repartition(3), folder)
     back = read_history_csv(spark, folder)
     assert back.schema == table.schema
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.calendar import hour_of_day, minute_of_hour, utc_date, utc_text
 from fareflow.functions.parsing import parse_driver, parse_event_time, parse_number
-from fareflow.functions.rides import decode_ride, encode_ride
+from fareflow.functions.rides import decode_ride, encode_ride, is_json_object
 
 
 def one_column(spark, values, fn, kind="string"):
@@ -166,3 +166,14 @@ def test_encode_then_decode_gives_the_ride_back(spark):
 def test_only_single_json_objects_decode(spark, line, parse_ok, timestamp):
     found = spark.createDataFrame([(line,)], "value string").select(decode_ride(F.col("value")).alias("r")).first()["r"]
     assert (found["parse_ok"], found["timestamp"]) == (parse_ok, timestamp)
+
+
+def test_text_after_an_object_makes_a_line_invalid(spark):
+    """Broken feed lines made up for the test."""
+    good = ['{"trip_id":"a"}', ' {"trip_id":"a","x":{"y":[1,2]}} \r\n', "{}"]
+    bad = ['{"trip_id":"a"}]', '{"trip_id":"a"}] junk', '{"trip_id":"a"}]{"trip_id":"b"}', '{"trip_id":"a"},{"trip_id":"b"}',
+           '{"trip_id":"a"},"end":1}', '{"trip_id":"a"}}', "[{}]", "", "null"]
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
+    found = lines.select("i", decode_ride(F.col("v"))["parse_ok"], is_json_object(F.col("v"))).collect()
+    for i, parsed, single in found:
+        assert parsed == single == (i < len(good)), (good + bad)[i]
