@@ -726,3 +726,37 @@ SELECT line_id, trip_id, driver_id, event_time, fare_amount, predicted_fare, abs
        recent_error, abs(error - recent_error) AS adjusted_deviation
 FROM levels
 """
+
+SHIFTS_WITHOUT_A_BREAK_OF_TWO_HOURS = _ACCEPTED_FEED + """
+, marked AS (
+  SELECT *, coalesce(event_time - lag(event_time) OVER driver > INTERVAL 2 HOURS, true) AS begins
+  FROM rides WHERE driver_id IS NOT NULL WINDOW driver AS (PARTITION BY driver_id ORDER BY event_time)),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY driver_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS shift FROM marked)
+SELECT driver_id, min(event_time) AS first_ride, max(event_time) AS last_ride, count(DISTINCT trip_id) AS rides,
+       avg(fare_amount) AS avg_fare
+FROM numbered GROUP BY driver_id, shift
+"""
+
+STATEMENTS_AFTER_EACH_DAY_OF_DELIVERIES = _ACCEPTED_FEED + r"""
+, lines_by_day AS (
+  SELECT *, lower(regexp_replace(trip_id, '^\s+|\s+$', '', 'g')) AS trip, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS ride_date
+  FROM rides),
+days AS (SELECT DISTINCT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS run FROM ride_feed),
+state AS (
+  SELECT run, trip, driver_id, ride_date, distance_km, fare_amount FROM days JOIN lines_by_day ON day <= run
+  QUALIFY row_number() OVER (PARTITION BY run, trip ORDER BY line_id DESC) = 1),
+sums AS (
+  SELECT run, driver_id, ride_date, count(*) AS trips, sum(distance_km) AS distance_km, sum(fare_amount) AS fare_amount
+  FROM state WHERE driver_id IS NOT NULL GROUP BY ALL),
+issued AS (
+  SELECT driver_id, ride_date, min(run) AS issued_on, arg_min(fare_amount, run) AS issued_fare FROM sums GROUP BY ALL)
+SELECT i.*, coalesce(s.trips, 0) AS trips, coalesce(s.distance_km, 0) AS distance_km, coalesce(s.fare_amount, 0) AS fare_amount
+FROM issued i LEFT JOIN sums s
+  ON s.driver_id = i.driver_id AND s.ride_date = i.ride_date AND s.run = (SELECT max(run) FROM days)
+"""
+
+TUMBLING_MEANS_SETTLED_FOR_13_HOURS = "SELECT * FROM (" + FEED_TUMBLING_MEANS + ") WHERE window_end <= (" + _ACCEPTED_FEED + """
+SELECT max(event_time) - INTERVAL 13 HOURS FROM decoded)
+"""

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from fareflow.functions.calendar import hour_of_day, minute_of_hour
+from fareflow.functions.calendar import hour_of_day, minute_of_hour, utc_date
 from fareflow.operators.ranks import value_at_share
 from fareflow.operators.regression import LinearModel
 from fareflow.operators.scoring import has_distance
@@ -24,6 +25,7 @@ from fareflow.plans.model_jobs import fare_model_in_effect, trend_model_in_effec
 from fareflow.plans.scoring_jobs import trend_windows
 from fareflow.sources.feed import typed_feed
 from fareflow.sources.history import fare_training_rows
+from fareflow.streaming.driver_tables import DailyStatements, ShiftWriter
 from fareflow.streaming.epochs import write_epoch
 from fareflow.streaming.sources import (
     feed_file_stream,
@@ -31,7 +33,7 @@ from fareflow.streaming.sources import (
     stage_feed,
     stage_history_csv,
 )
-from fareflow.streaming.windows import WindowReplayWriter
+from fareflow.streaming.windows import WindowReplayWriter, native_window_stream
 from fareflow.streaming.writers import (
     AlertWriter,
     DeviationWriter,
@@ -437,3 +439,47 @@ def fare_alert_stream(spark: SparkSession, data_dir: str, share: str = "0.99") -
     writer = AlertWriter(inputs.run, model, deviation_threshold(inputs, model, share))
     drain(_feed(inputs), writer, f"{inputs.run}/checkpoint")
     return writer.output(spark)
+
+
+# Driver tables ------------------------------------------------------------------
+
+
+def driver_shift_stream(spark: SparkSession, data_dir: str, gap_seconds: int = 2 * 3600) -> DataFrame:
+    """Driver shifts, rides without a break of more than ``gap_seconds`` between them, from the feed stream."""
+    inputs = Inputs(spark, data_dir, "driver_shift_stream")
+    writer = ShiftWriter(inputs.run, gap_seconds)
+    drain(_feed(inputs), writer, f"{inputs.run}/checkpoint")
+    return writer.output(spark)
+
+
+def driver_day_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, kilometres and fares per driver and day, with what each statement said when it was issued."""
+    inputs = Inputs(spark, data_dir, "driver_day_statements")
+    statements, feed = DailyStatements(spark, inputs.run), inputs.feed()
+    arrived = utc_date(F.col("received_at"))
+    for (day,) in feed.select(arrived.alias("day")).distinct().orderBy("day").collect():  # one row a day
+        statements.run(feed.where(arrived == F.lit(day)), day)
+    return statements.output()
+
+
+# Spark's own watermark ------------------------------------------------------------
+
+
+def start_settled_windows(lines: DataFrame, sink: str, checkpoint: str, lateness: str) -> StreamingQuery:
+    """Append the mean fare of each 5-minute window once no ride of it can be more than ``lateness`` behind."""
+    timed = typed_feed(lines).select("event_time", "fare_amount")
+    windows = native_window_stream(timed, [F.avg("fare_amount").alias("avg_fare")], slide=None, delay=lateness)
+    writer = windows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(availableNow=True).start()
+
+
+def settled_window_avg_stream(spark: SparkSession, data_dir: str, lateness: str = "13 hours") -> DataFrame:
+    """Mean fare of each 5-minute window of the feed, published once and never to be corrected.
+
+    Rides arrive up to 12 hours late.  With a watermark behind that, every ride
+    counts, however the stream is cut into micro-batches and runs.
+    """
+    inputs = Inputs(spark, data_dir, "settled_window_avg_stream")
+    sink = f"{inputs.run}/sink"
+    start_settled_windows(_feed(inputs), sink, f"{inputs.run}/checkpoint", lateness).awaitTermination()
+    return spark.read.schema(WINDOW_SCHEMA).parquet(sink)
