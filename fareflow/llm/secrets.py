@@ -189,7 +189,8 @@ def _value_bits(values: DataFrame, words: DataFrame) -> DataFrame:
     sized = distinct.where(F.length("stretch") >= SHORTEST_WORD).select("stretch", F.explode(ends).alias("end"))
     sized = sized.select("stretch", "end", F.explode(F.sequence(F.lit(SHORTEST_WORD), F.least("end", F.lit(LONGEST_WORD)))).alias("size"))
     parts = sized.select("stretch", F.lower(F.substring("stretch", F.col("end") - F.col("size") + 1, F.col("size"))).alias("word")).distinct()
-    known = parts.join(words, "word").groupBy("stretch").agg(F.collect_list(F.struct("word", "bits")).alias("words"))
+    # Words grow with the corpus, so they are never sent to every task.
+    known = parts.join(words.hint("merge"), "word").groupBy("stretch").agg(F.collect_list(F.struct("word", "bits")).alias("words"))
     judged = distinct.join(known, "stretch", "left").select("stretch", _guess_bits("stretch", "words").alias("bits"))
     return stretches.join(judged, "stretch").groupBy("value").agg(F.max("bits").alias("bits"))
 
