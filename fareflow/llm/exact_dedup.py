@@ -18,9 +18,6 @@ PREFIX_BYTES = 256
 LONGEST_LENGTH = 1_000_000
 """Texts of more bytes count as one length in the first step, which bounds the number of lengths."""
 
-MOST_BROADCAST_PREFIXES = 1_000_000
-"""With more shared prefixes than this, the last step hashes every text of a shared length."""
-
 
 def normalized(text: Column) -> Column:
     """The text with A-Z lower-cased, null as empty."""
@@ -59,10 +56,7 @@ def exact_groups(
     )
     lengths = F.broadcast(_shared(keyed, "length"))
     rivals = _shared(keyed.join(lengths, "length", "left_semi"), "length", "prefix")
-    if rivals.count() <= MOST_BROADCAST_PREFIXES:
-        flagged = keyed.join(F.broadcast(rivals.withColumn("rival", F.lit(True))), ["length", "prefix"], "left")
-    else:
-        flagged = keyed.join(lengths.withColumn("rival", F.lit(True)), "length", "left")
+    flagged = keyed.join(rivals.withColumn("rival", F.lit(True)), ["length", "prefix"], "left")
     hashed = flagged.select(
         "id", "length", "prefix", "carried", F.when(F.col("rival"), F.col("full")).alias("full")
     )

@@ -1,16 +1,17 @@
 """Take passages out of documents that an earlier document already holds.
 
-Documents overlap when they share a passage, a run of lines just long enough to
-be deleted.  Each is aligned with the earliest document of every passage it
-shares, by patience diff over hashes of their lines, and blocks of aligned lines
-that are long enough are deleted from the later document, as are passages that
-stand elsewhere or more often in it.  A passage in
-thousands of documents thus makes one pair for each of them, not one for each
-two, and texts are read only to cut them.
+Documents overlap when they share a line that few documents hold.  A passage
+can also consist of lines that each stand in many documents; such a passage
+leads to the earliest document that holds it.  Overlapping documents are
+aligned by patience diff, and what is aligned is deleted from the later one.  A
+passage in thousands of documents thus makes one pair for each of them, not one
+for each two, and texts are read only to cut them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.llm.alignment import patience_matches
-from fareflow.llm.slots import is_used, slot_of, used_slots
+from fareflow.llm.slots import SLOT_BITS, is_used, slot_of, used_slots
 from fareflow.workspace import materialize
 
 BLOCK_WORDS = 20
 """Words that a block of aligned lines must have to be deleted."""
 
+RARE_HOLDERS = 4
+"""Documents that may hold a line for it to be rare; all of its holders are aligned with one another."""
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -57,25 +60,25 @@ def passages(
 def repeated_block_lines(later: list[int], earlier: list[int], words: list[int], least: int = BLOCK_WORDS) -> list[int]:
     """Lines of ``later`` in blocks that ``earlier`` has too, each of at least ``least`` words.
 
-    Alignment finds blocks in the same order.  If it leaves lines that both
-    have, passages that were moved or occur several times are looked up.
+    What is aligned are the documents' passages, so every match is long enough.
+    An aligned passage goes wherever it stands in ``later``.  What is left is
+    aligned again, every other time with ``earlier`` read backwards, until
+    nothing matches.  That finds passages in any order; the times it takes grow
+    at most with the square root of their number.
     """
-    found, block, last = set(), [], None
-    for i, j in [*patience_matches(later, earlier), (-1, -1)]:
-        if last != (i - 1, j - 1):
-            if sum(words[k] for k in block) >= least:
-                found.update(block)
-            block = []
-        block.append(i)
-        last = i, j
-    known = set(earlier)
-    if any(words[i] and line in known and i not in found for i, line in enumerate(later)):
-        counts = dict(zip(later, words))
-        (starts, ends, own), (_, _, other) = (
-            passages(np.array(lines, np.int64), np.array([counts.get(x, 0) for x in lines]), np.array([0, len(lines)]), least)
-            for lines in (later, earlier)
-        )
-        for start, end in zip(*(at[np.isin(own, other)].tolist() for at in (starts, ends))):
+    counts = dict(zip(later, words))
+    (starts, ends, own), (_, _, other) = (
+        passages(np.array(lines, np.int64), np.array([counts.get(x, 0) for x in lines]), np.array([0, len(lines)]), least)
+        for lines in (later, earlier)
+    )
+    left, partners, aligned = list(dict.fromkeys(own.tolist())), list(dict.fromkeys(other.tolist())), set()
+    while matches := patience_matches(left, partners):
+        aligned.update(left[i] for i, _ in matches)
+        left = [passage for passage in left if passage not in aligned]
+        partners = [passage for passage in reversed(partners) if passage not in aligned]
+    found = set()
+    for start, end, passage in zip(starts.tolist(), ends.tolist(), own.tolist()):
+        if passage in aligned:
             found.update(range(start, end))
     return sorted(found)
 
@@ -86,13 +89,26 @@ def _repeated(later: pa.Array, earlier: pa.Array, words: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.int32()))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _passage_hashes(lines: pa.Array, words: pa.Array) -> pa.Array:
-    bounds = lines.offsets.to_numpy()
-    own = slice(bounds[0], bounds[-1])
-    counts = words.flatten().to_numpy()
-    starts, _, hashes = passages(lines.values.to_numpy()[own], counts, bounds - bounds[0])
-    return pa.ListArray.from_arrays(np.searchsorted(starts, bounds - bounds[0]).astype(np.int32), pa.array(hashes))
+def _line_slot(line: Column) -> Column:
+    return F.shiftrightunsigned(line, 64 - SLOT_BITS)
+
+
+def _passages_of_common_lines(common: np.ndarray) -> Callable[[str, str], Column]:
+    """Hashes of the passages all of whose lines have their slot in ``common``."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def hashes(lines: pa.Array, words: pa.Array) -> pa.Array:
+        bounds = lines.offsets.to_numpy()
+        values = lines.values.to_numpy()[bounds[0] : bounds[-1]]
+        starts, ends, found = passages(values, words.flatten().to_numpy(), bounds - bounds[0])
+        slots = values.view(np.uint64) >> np.uint64(64 - SLOT_BITS)
+        is_common = common[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1
+        others = np.concatenate([[0], np.cumsum(is_common == 0)])
+        kept = others[starts] == others[ends]
+        offsets = np.searchsorted(starts[kept], bounds - bounds[0]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(found[kept]))
+
+    return hashes
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
@@ -107,6 +123,26 @@ def _document(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
 
 
+def _sharing_rare_lines(hashed: DataFrame, held: DataFrame) -> DataFrame:
+    """Each ``document`` with every ``earliest``, an earlier one with which it shares a rare line."""
+    rare = held.where(F.col("holders") <= RARE_HOLDERS)
+    lines = hashed.select("document", F.explode(F.array_distinct("lines")).alias("line"))
+    maybe_rare = lines.where(is_used(used_slots(rare, _line_slot(F.col("line"))), _line_slot(F.col("line"))))
+    holders = maybe_rare.join(rare, "line").groupBy("line").agg(F.collect_set("document").alias("all"))
+    return holders.select(F.explode("all").alias("document"), "all").select(
+        "document", F.explode(F.filter("all", lambda other: other < F.col("document"))).alias("earliest")
+    )
+
+
+def _sharing_common_lines(hashed: DataFrame, held: DataFrame) -> DataFrame:
+    """Each ``document`` with the ``earliest`` one that holds the same passage of common lines."""
+    common = used_slots(held.where(F.col("holders") > RARE_HOLDERS), _line_slot(F.col("line")))
+    owned = hashed.select("document", F.explode(_passages_of_common_lines(common)("lines", "words")).alias("passage"))
+    first = owned.groupBy("passage").agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
+    shared = materialize(first.where("earliest < latest").select("passage", "earliest"), "shared-passages")
+    return owned.join(shared, "passage").where("earliest < document").select("document", "earliest")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Numbers of the lines (``deleted``, from 0) to delete from each ``document`` that repeats an earlier one."""
     lines = F.split(text_col, "\n")
@@ -118,10 +154,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ),
         "line-hashes",
     )
-    owned = hashed.select("document", F.explode(_passage_hashes("lines", "words")).alias("passage"))
-    first = owned.groupBy("passage").agg(F.min("document").alias("earliest"), F.max("document").alias("latest"))
-    shared = materialize(first.where("earliest < latest").select("passage", "earliest"), "shared-passages")
-    pairs = owned.join(shared, "passage").where("earliest < document").select("document", "earliest").distinct()
+    lines = hashed.select(F.explode(F.array_distinct("lines")).alias("line"))
+    held = materialize(lines.groupBy("line").agg(F.count("*").alias("holders")).where("holders > 1"), "shared-lines")
+    pairs = _sharing_rare_lines(hashed, held).union(_sharing_common_lines(hashed, held)).distinct()
 
     later = hashed.dropDuplicates(["document"])
     earlier = later.select(F.col("document").alias("earliest"), F.col("lines").alias("earlier_lines"))

@@ -33,8 +33,7 @@ def test_groups_match_brute_force(spark):
     assert grouped(spark, rows) == brute(rows)
 
 
-def test_many_shared_prefixes_hash_all_texts_of_a_shared_length(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "MOST_BROADCAST_PREFIXES", 0)
+def test_texts_that_share_length_and_beginning(spark):
     rows = [*enumerate(ODD_TEXTS + ODD_TEXTS)]
     assert grouped(spark, rows) == brute(rows)
 

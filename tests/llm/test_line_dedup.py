@@ -51,6 +51,28 @@ def test_passages_that_are_moved_or_occur_twice():
     assert line_dedup.repeated_block_lines([7, 1, 2, 8, 3, 1, 9, 2], [*first, 10], words) == []
 
 
+def test_alignment_decides(monkeypatch):
+    lines, words = [1, 2, 3], [8] * 3
+    assert line_dedup.repeated_block_lines(lines, lines, words) == [0, 1, 2]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda later, earlier: [])
+    assert line_dedup.repeated_block_lines(lines, lines, words) == []
+
+
+def test_passages_in_reverse_order():
+    lines = list(range(1, 20_001))
+    assert line_dedup.repeated_block_lines(lines, lines[::-1], [25] * len(lines)) == list(range(len(lines)))
+
+
+def test_passage_of_lines_that_many_documents_hold(spark):
+    """Each line stands alone in many documents; only two hold them in a row."""
+    dice = random.Random(8)
+    passage = [sentence(dice, 7) for _ in range(4)]
+    rows = [(i, f"{passage[i % 4]}\n{sentence(dice)}") for i in range(40)]
+    rows += [(i, "\n".join([sentence(dice), *passage, sentence(dice)])) for i in (50, 51)]
+    found = cut(spark, rows)
+    assert found[51][1] == [1, 2, 3, 4] and not any(lines for i, (_, lines) in found.items() if i != 51)
+
+
 def test_random_documents_lose_just_the_lines_of_common_blocks():
     dice = random.Random(6)
     for _ in range(500):
