@@ -57,10 +57,7 @@ def _held_out() -> Column:
 def judge_page_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address: by rule, else by the words in host and path."""
     pages = _table(spark, data_dir, "pages")
-    host, path = url_filter.address_parts(F.col("url"))
-    words = url_filter.word_model(url_filter.word_frequencies(pages))
-    model = url_filter.train(pages.select(host.alias("host"), path.alias("path")), words)
-    judged = url_filter.judge(pages.select("page_id", "url"), URL_RULES, model)
+    judged = url_filter.judge(pages, URL_RULES, url_filter.word_frequencies(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

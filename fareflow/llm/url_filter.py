@@ -2,7 +2,8 @@
 
 Host names run words together.  The most likely split under word frequencies
 (Viterbi over a unigram model) recovers them, and multinomial naive Bayes
-scores the words of host and path.
+scores the words of host and path.  Counts of words and tokens stay tables that
+are joined, so every one counts however many there are.
 """
 
 from __future__ import annotations
@@ -10,15 +11,16 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareflow.workspace import materialize
+
 ALLOW, BLOCK = "allow", "block"
 
 BLOCKED_TOPICS = (
@@ -26,24 +28,26 @@ BLOCKED_TOPICS = (
     "spam scam phishing malware crack warez torrent pills viagra cialis pharmacy steroids loan loans payday "
     "ads adserver clickbait tracker replica"
 ).split()
-"""Words that mark an address as unwanted; training finds the words they go with."""
-
-VOCABULARY_WORDS = 50_000
-"""Most frequent words that splits can use."""
+"""Words that mark an address as unwanted for training, which finds the words they go with."""
 
-TRAINING_TOKENS = 100_000
-"""Tokens with the most hosts that the classifier counts."""
+TOPIC_ODDS = math.log(100)
+"""Log-odds that an address is unwanted of which no more is known than that it has a blocked topic."""
 
 COMMON_WORDS = 100
 """Rank among the words whose frequency blocked topics are given."""
 
-SMOOTHING = 0.1
-"""Added to every count of a token."""
+SMOOTHING = 2.0
+"""Occurrences added to each token, unwanted and other ones in their usual proportion."""
 
 LONGEST_WORD = 20
 NEW_LETTER = math.log(1 / 200)
 """Log-probability of each letter of a word that is not in the vocabulary."""
 
+STARTS_AT_ONCE = 5_000
+"""Places of a name from which possible words are listed at once, to bound memory."""
+
+_NAMES = re.compile(r"[^\W\d_]+")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -77,120 +81,138 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(F.lit(None).cast("struct<rule: string, verdict: string>"), *found)
 
 
-def word_frequencies(pages: DataFrame, html_col: str = "html") -> dict[str, int]:
-    """The ``VOCABULARY_WORDS`` most frequent words of the pages' visible text, lower-cased."""
+def word_frequencies(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """``word`` and ``count`` of all words of the pages' visible text, lower-cased."""
     text = F.lower(F.regexp_replace(F.col(html_col), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " "))
     words = pages.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counted = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY_WORDS)
-    return {row["word"]: row["count"] for row in counted.collect()}
-
-
-@dataclass
-class AddressModel:
-    """Log-probabilities of words, and the evidence of each token for blocking."""
-
-    words: dict[str, float]
-    evidence: dict[str, float] = field(default_factory=dict)
-    prior: float = 0.0
-    split: dict[str, list[str]] = field(default_factory=dict, repr=False)
-
-    def split_name(self, name: str) -> list[str]:
-        """The most likely words that make up a run of letters."""
-        best: list[tuple[float, int]] = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            options = []
-            for start in range(max(0, end - LONGEST_WORD), end):
-                chance = self.words.get(name[start:end], NEW_LETTER * (end - start + 1))
-                options.append((best[start][0] + chance, start))
-            best.append(max(options))
-        words, end = [], len(name)
-        while end:
-            start = best[end][1]
-            words.append(name[start:end])
-            end = start
-        return words[::-1]
-
-    def host_words(self, host: str) -> list[str]:
-        """Words of a host; digits, dots and hyphens separate names."""
-        if host not in self.split:
-            if len(self.split) > VOCABULARY_WORDS:
-                self.split.clear()
-            self.split[host] = [word for name in _NAMES.findall(host) for word in self.split_name(name)]
-        return self.split[host]
-
-    def tokens(self, host: str, path: str) -> set[str]:
-        return {*self.host_words(host), *_NAMES.findall(path.lower())}
-
-    def blocks(self, host: str, path: str) -> bool:
-        """Whether naive Bayes finds an address more likely unwanted than wanted."""
-        return self.prior + sum(self.evidence.get(token, 0.0) for token in self.tokens(host, path)) > 0
-
+    return words.groupBy("word").count()
+
+
+def word_chances(frequencies: DataFrame) -> DataFrame:
+    """``word`` and its log-probability, ``chance``; blocked topics count as common words."""
+    frequencies = materialize(frequencies, "word-frequencies")
+    common = frequencies.orderBy(F.desc("count")).limit(COMMON_WORDS).agg(F.min("count")).first()[0] or 1
+    topics = frequencies.sparkSession.createDataFrame([(topic, common) for topic in BLOCKED_TOPICS], "word string, count long")
+    counts = frequencies.where(~F.col("word").isin(BLOCKED_TOPICS)).union(topics)
+    total = counts.agg(F.sum("count")).first()[0]
+    return counts.select("word", (F.log("count") - math.log(total)).alias("chance"))
+
+
+def split_name(name: str, chances: Mapping[str, float]) -> list[str]:
+    """The most likely words that make up a run of letters; of equal splits, the one with the shortest last word."""
+    best: list[tuple[float, int]] = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        options = []
+        for start in range(max(0, end - LONGEST_WORD), end):
+            chance = chances.get(name[start:end], NEW_LETTER * (end - start + 1))
+            options.append((best[start][0] + chance, start))
+        best.append(max(options))
+    words, end = [], len(name)
+    while end:
+        start = best[end][1]
+        words.append(name[start:end])
+        end = start
+    return words[::-1]
+
+
+def _possible_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of letters in each host that may be a word."""
+    for batch in batches:
+        for key, host in zip(*(column.to_pylist() for column in batch.columns)):
+            for name in _NAMES.findall(host):
+                for low in range(0, len(name), STARTS_AT_ONCE):
+                    starts = range(low, min(low + STARTS_AT_ONCE, len(name)))
+                    words = list({name[at : at + size] for at in starts for size in range(1, LONGEST_WORD + 1)})
+                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(words), pa.int64()), pa.array(words)], ["key", "word"])
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _split_host(hosts: pa.Array, known: pa.Array) -> pa.Array:
+    found = []
+    for host, words in zip(hosts.to_pylist(), known.to_pylist()):
+        chances = {word["word"]: word["chance"] for word in words or []}
+        found.append([word for name in _NAMES.findall(host) for word in split_name(name, chances)])
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def split_hosts(hosts: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each ``host`` with its words; digits, dots and hyphens separate names."""
+    keyed = hosts.select(F.xxhash64("host").alias("key"), "host")
+    # Hosts that share a key also share their known words, of which each looks up only those it contains.
+    possible = keyed.mapInArrow(_possible_words, "key long, word string")
+    known = possible.join(chances, "word").groupBy("key").agg(F.collect_set(F.struct("word", "chance")).alias("known"))
+    return keyed.join(known, "key", "left").select("host", _split_host("host", "known").alias("words"))
+
+
+def _address(host: Column, path: Column) -> Column:
+    return F.md5(F.concat(host, F.lit(" "), path))
+
+
+def address_tokens(addresses: DataFrame, chances: DataFrame) -> DataFrame:
+    """Each distinct ``address`` (``host`` and ``path``, without nulls), how many ``pages`` have it, and its ``tokens``."""
+    counted = materialize(addresses.groupBy("host", "path").agg(F.count("*").alias("pages")), "addresses")
+    split = split_hosts(counted.select("host").distinct(), chances)
+    in_path = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
+    return counted.join(split, "host").select(
+        _address(F.col("host"), F.col("path")).alias("address"), "pages", F.concat("words", in_path).alias("tokens")
+    )
 
-_NAMES = re.compile(r"[^\W\d_]+")
 
+@dataclass(frozen=True)
+class Evidence:
+    """Log-odds for blocking: of any address (``prior``), and what each ``token`` adds (``weight``)."""
 
-def word_model(frequencies: dict[str, int]) -> AddressModel:
-    """A model that can split names; blocked topics count as common words."""
-    common = sorted(frequencies.values(), reverse=True)[:COMMON_WORDS] or [1]
-    counts = frequencies | {topic: common[-1] for topic in BLOCKED_TOPICS}
-    total = math.log(sum(counts.values()))
-    return AddressModel({word: math.log(count) - total for word, count in counts.items()})
+    prior: float
+    weights: DataFrame
 
 
-def train(addresses: DataFrame, model: AddressModel) -> AddressModel:
-    """Count tokens in unwanted and other addresses (``host`` and ``path``, without nulls).
+def train(tokens: DataFrame) -> Evidence:
+    """Weigh each token by its occurrences in unwanted and other addresses.
 
-    An address is unwanted when a blocked topic is among its words.  A token
-    counts once for each host, so a host with many pages has no more say than
-    others.  Only sums over all addresses reach the driver.
+    Addresses with a blocked topic count as unwanted.  That says nothing about
+    the topics themselves, so their weight is not learnt but given.
     """
-
-    @F.arrow_udf(T.ArrayType(T.StringType()))
-    def tokens(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = (sorted(model.tokens(*pair)) for pair in zip(hosts.to_pylist(), paths.to_pylist()))
-        return pa.array(found, pa.list_(pa.string()))
-
     topics = F.array(*map(F.lit, BLOCKED_TOPICS))
-    found = addresses.select("host", tokens("host", "path").alias("tokens"))
-    labelled = found.select("host", F.arrays_overlap("tokens", topics).alias("unwanted"), F.explode("tokens").alias("token"))
-    counted = labelled.distinct().groupBy("token").agg(
-        F.count_if("unwanted").alias("unwanted"), F.count_if(~F.col("unwanted")).alias("other")
-    )
-    rows = counted.orderBy(F.desc(F.col("unwanted") + F.col("other")), "token").limit(TRAINING_TOKENS).collect()
-    hosts = labelled.select("host", "unwanted").distinct().groupBy("unwanted").count().collect()
-
-    counts = defaultdict(lambda: [SMOOTHING, SMOOTHING])
-    for row in rows:
-        counts[row["token"]] = [row["unwanted"] + SMOOTHING, row["other"] + SMOOTHING]
-    for topic in BLOCKED_TOPICS:
-        counts[topic][0] += 1
-    unwanted, other = (sum(pair[k] for pair in counts.values()) for k in (0, 1))
-    evidence = {token: math.log(bad / unwanted) - math.log(good / other) for token, (bad, good) in counts.items()}
-    by_class = {row["unwanted"]: row["count"] for row in hosts}
+    labelled = tokens.select("pages", F.arrays_overlap("tokens", topics).alias("unwanted"), "tokens")
+    by_class = {row["unwanted"]: row["n"] for row in labelled.groupBy("unwanted").agg(F.sum("pages").alias("n")).collect()}
     prior = math.log(by_class.get(True, 0) + 1) - math.log(by_class.get(False, 0) + 1)
-    return AddressModel(model.words, evidence, prior)
 
+    learnt = labelled.select("pages", "unwanted", F.explode("tokens").alias("token")).where(~F.col("token").isin(BLOCKED_TOPICS))
+    unwanted, other = (F.sum(F.when(F.col("unwanted") == side, F.col("pages")).otherwise(0)) for side in (True, False))
+    counts = materialize(learnt.groupBy("token").agg(unwanted.alias("unwanted"), other.alias("other")), "token-counts")
+    sums = counts.agg(F.sum("unwanted"), F.sum("other")).first()
+    bad, good = ((total or 0) + 1 for total in sums)
+    share = bad / (bad + good)
+    odds = F.log(F.col("unwanted") + SMOOTHING * share) - F.log(F.col("other") + SMOOTHING * (1 - share))
+    weights = counts.select("token", (odds - math.log(bad / good)).alias("weight"))
+    given = tokens.sparkSession.createDataFrame([(topic, TOPIC_ODDS - prior) for topic in BLOCKED_TOPICS], "token string, weight double")
+    return Evidence(prior, weights.union(given))
 
-def judge(pages: DataFrame, rules: Iterable[Rule], model: AddressModel, url_col: str = "url") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` to each row; replaces such columns.
 
-    The longest fitting rule decides, else the model.  A null address and one
-    without ``://`` have an empty host and path, which the model judges by its
-    prior.
-    """
+def blocked_addresses(tokens: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each ``address`` that naive Bayes finds more likely unwanted than wanted; one without tokens never is."""
+    found = tokens.select("address", F.explode("tokens").alias("token")).join(evidence.weights, "token")
+    return found.groupBy("address").agg(F.sum("weight").alias("weight")).where(F.col("weight") + evidence.prior > 0).select("address")
+
 
-    @F.arrow_udf(T.StringType())
-    def by_words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        pairs = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([BLOCK if model.blocks(*pair) else ALLOW for pair in pairs], pa.string())
+def judge(pages: DataFrame, rules: Iterable[Rule], frequencies: DataFrame, url_col: str = "url") -> DataFrame:
+    """Add ``host``, ``path``, ``rule`` (null if none fits) and ``verdict`` to each row; replaces such columns.
 
+    The longest fitting rule decides, else naive Bayes, which learns from the
+    same pages' addresses; even odds allow.  A null address and one without
+    ``://`` have an empty host and path and are allowed.  ``frequencies`` has
+    the ``word`` and ``count`` of all words that hosts may be made of.
+    """
     host, path = address_parts(F.col(url_col))
-    ruled = longest_rule([*rules], host, path)
-    return pages.withColumns(
-        {
-            "host": host,
-            "path": path,
-            "rule": ruled["rule"],
-            "verdict": F.coalesce(ruled["verdict"], by_words(host, path)),
-        }
+    tokens = materialize(address_tokens(pages.select(host.alias("host"), path.alias("path")), word_chances(frequencies)), "address-tokens")
+    blocked = materialize(blocked_addresses(tokens, train(tokens)), "blocked-addresses").withColumn("blocked", F.lit(True))
+    ruled = longest_rule([*rules], F.col("host"), F.col("path"))
+    added = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), _address(host, path).alias("address"))
+    others = [F.col("page")[name].alias(name) for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
+    return added.join(blocked, "address", "left").select(
+        *others,
+        "host",
+        "path",
+        ruled["rule"].alias("rule"),
+        F.coalesce(ruled["verdict"], F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("verdict"),
     )

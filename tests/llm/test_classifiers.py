@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -117,15 +119,54 @@ def test_addresses(spark):
         "x\ny://b.com/://c.org/": ("b.com", "/://c.org/", "b.com/", "block"),
         "http://cheapcasinobets.net/": ("cheapcasinobets.net", "/", None, "block"),
         "http://plaincats.net/": ("plaincats.net", "/", None, "allow"),
+        f"http://{'plain' * 4_000}.net/": (f"{'plain' * 4_000}.net", "/", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(url, "x", "y") for url in expected], "url string, host string, rule string")
-    words = url_filter.word_model({"plain": 50, "cats": 40, "cheap": 30, "the": 900})
-    assert words.split_name("cheapcasinobets") == ["cheap", "casino", "bets"]
-    host, path = url_filter.address_parts(F.col("url"))
-    seen = pages.select(host.alias("host"), path.alias("path"))
-    judged = url_filter.judge(pages, rules, url_filter.train(seen, words)).collect()
+    words = spark.createDataFrame([("plain", 50), ("cats", 40), ("cheap", 30), ("the", 900)], "word string, count long")
+    chances = {row["word"]: row["chance"] for row in url_filter.word_chances(words).collect()}
+    assert url_filter.split_name("cheapcasinobets", chances) == ["cheap", "casino", "bets"]
+    judged = url_filter.judge(pages, rules, words).collect()
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judged} == expected
-    assert url_filter.judge(pages.limit(0), rules, url_filter.train(seen.limit(0), words)).count() == 0
-    assert url_filter.word_frequencies(spark.createDataFrame([(None,), ("<b>Hi</b> hi",)], "html string")) == {"hi": 2}
+    assert url_filter.judge(pages.limit(0), rules, words.limit(0)).count() == 0
+    found = url_filter.word_frequencies(spark.createDataFrame([(None,), ("<b>Hi</b> hi",)], "html string"))
+    assert [tuple(row) for row in found.collect()] == [("hi", 2)]
+
+
+def test_addresses_against_direct_naive_bayes(spark):
+    """Addresses made up for the test: ``winbig`` goes with casinos, ``library`` with harmless loans."""
+    dice = random.Random(3)
+    names = ["cats", "news", "garden", "music", "library", "books"]
+    urls = [f"http://{dice.choice(names)}{dice.choice(names)}.net/{dice.choice(names)}/{i % 7}" for i in range(300)]
+    urls += ["http://casinowinbig.net/play"] * 12 + ["http://winbig.net/", "http://winbig.net/winbig"]
+    urls += ["http://libraryloan.net/books/music/garden/news", None]
+    words = Counter({name: 50 for name in names} | {"winbig": 5})
+    frequencies = spark.createDataFrame([*words.items()], "word string, count long")
+    judged = url_filter.judge(spark.createDataFrame([(url,) for url in urls], "url string"), [], frequencies).collect()
+
+    topics = set(url_filter.BLOCKED_TOPICS)
+    counts = words | Counter({topic: min(words.values()) for topic in topics})
+    chances = {word: math.log(count / counts.total()) for word, count in counts.items()}
+    tokens = {}
+    for url in urls:
+        host, _, path = (url or "http://").removeprefix("http://").partition("/")
+        named = re.findall("[a-z]+", host)
+        tokens[url] = [word for name in named for word in url_filter.split_name(name, chances)] + re.findall("[a-z]+", path)
+    sides = {True: Counter(), False: Counter()}
+    for url in urls:
+        sides[bool(topics & {*tokens[url]})].update(token for token in tokens[url] if token not in topics)
+    unwanted = sum(bool(topics & {*tokens[url]}) for url in urls)
+    prior = math.log((unwanted + 1) / (len(urls) - unwanted + 1))
+    bad, good = sides[True].total() + 1, sides[False].total() + 1
+
+    def weight(token):
+        if token in topics:
+            return url_filter.TOPIC_ODDS - prior
+        added = url_filter.SMOOTHING / (bad + good)
+        return math.log((sides[True][token] + added * bad) / bad) - math.log((sides[False][token] + added * good) / good)
+
+    expected = {url: "block" if tokens[url] and prior + sum(map(weight, tokens[url])) > 0 else "allow" for url in urls}
+    assert {row["url"]: row["verdict"] for row in judged} == expected
+    assert expected["http://winbig.net/"] == "block"  # no listed word
+    assert expected[urls[-2]] == "allow"  # a listed word among harmless ones
