@@ -165,10 +165,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return found.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", deleted_col: str = "deleted_lines"
+) -> DataFrame:
     """The documents without blocks of lines that a document with a smaller id holds too.
 
-    Adds ``deleted_lines``, the numbers of the lines taken out (from 0; none:
+    Adds ``deleted_col``, the numbers of the lines taken out (from 0; none:
     an empty list); a column of that name is replaced, all others stay.  A
     document that is all repeats keeps an empty text.  Rows with a null id or
     text stay as they are.  Rows that repeat an id and text are one document
@@ -186,8 +188,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     changed = (
         docs.where(maybe_cut)
         .join(found, same, "left")
-        .withColumns({text_col: cut, "deleted_lines": deleted})
+        .withColumns({text_col: cut, deleted_col: deleted})
         .drop("_id", "_version", "_deleted")
     )
     # Most documents lose nothing; they need no join, so their texts are not shuffled.
-    return changed.unionByName(docs.where(~maybe_cut).withColumn("deleted_lines", F.array().cast("array<int>")))
+    return changed.unionByName(docs.where(~maybe_cut).withColumn(deleted_col, F.array().cast("array<int>")))
