@@ -6,12 +6,12 @@ least hashes and keeps them in text order, so texts share it only if they have
 the same passages in the same order.  Texts that share a sketch are candidates;
 aligning their shingles decides.
 
-Buckets of equal sketches can be huge, so their pairs are not listed at once.
-Members are first compared with the bucket's most central text, the one that
-shares most sketches with others.  Those that this does not connect are then
-compared with the other members, a few at first and more in each round, as far
-as no link found so far connects them.  In the end any two texts that share a
-sketch have been compared or are in one group.
+Buckets of equal sketches can be huge, so their pairs are not listed.  Members
+are first compared with the bucket's most central text, the one that shares
+most sketches with others.  Where that leaves a bucket in several groups, its
+texts are matched by their rarest shingles: two similar texts always have one of
+these in common, while texts that only quote the same passage do not.  In the
+end any two texts that share a sketch are in one group or cannot be similar.
 """
 
 from __future__ import annotations
@@ -39,9 +39,6 @@ SHINGLES_PER_SKETCH = 4
 RANKS_AT_ONCE = 50_000
 """Shingles of a text from which sketches are taken a few at a time, to bound memory."""
 
-FIRST_DRAWN = 8
-"""Members of the largest bucket compared with all others in the first round; each round takes so many times more."""
-
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(0).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 
@@ -176,42 +173,55 @@ def _verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return compared.where(_similar("own", "other")).select("text", "center")
 
 
-def _connected(crowded: DataFrame, centers: DataFrame, contents: DataFrame, roots: DataFrame) -> DataFrame:
-    """``roots`` after comparing all members of each bucket that it does not connect.
+def _split_buckets(crowded: DataFrame, centers: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of all buckets that ``roots`` leaves in several groups: their group, and whether a center is in another."""
+    own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
+    main = roots.select(F.col("node").alias("center"), F.col("root").alias("main"))
+    grouped = crowded.where("size > 2").join(own, "text", "left").withColumn("own", F.coalesce("own", "text"))
+    placed = grouped.join(centers.join(main, "center", "left"), "bucket").select(
+        "bucket", "text", "own", (F.col("own") != F.coalesce("main", "center")).alias("outside")
+    )
+    placed = materialize(placed, "bucket-members")
+    split = placed.join(placed.where("outside").select("bucket").distinct(), "bucket", "left_semi")
+    return split.groupBy("text").agg(F.first("own").alias("own"), F.max("outside").alias("outside"))
+
+
+def _rarest_shingles(texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """The shingles of which a similar text must have one: ``shingle``, its ``place`` from the rarest, the text's ``size``.
 
-    Members have been compared with their bucket's center.  Those outside its
-    component are drawn in the order of their digests, more in each round, and
-    compared with all members of other components, but for those drawn before.
-    Components only grow, so two members that were both inside when their turn
-    came are connected.
+    A similar text lacks at most a share of 1 - ``SIMILARITY`` of a text's
+    shingles, so it has one of any selection that is larger.  Shingles that no
+    other text has take the first places, but need no row.
     """
-    members, drawn_to, share, drawn = crowded.where("size > 2").select("bucket", "text"), b"", 0.0, FIRST_DRAWN
-    while True:
-        own = roots.select(F.col("node").alias("text"), F.col("root").alias("own"))
-        main = roots.select(F.col("node").alias("center"), F.col("root").alias("main"))
-        placed = members.join(own, "text", "left").join(centers.join(main, "center", "left"), "bucket").select(
-            "bucket", "text", "center", F.coalesce("own", "text").alias("own"), F.coalesce("main", "center").alias("main")
-        )
-        placed = materialize(placed, "bucket-members")
-        outside = placed.where((F.col("own") != F.col("main")) & (F.col("text") >= F.lit(drawn_to)))
-        waiting = materialize(outside.groupBy("bucket").agg(F.count("*").alias("waiting")), "waiting")
-        most = waiting.agg(F.max("waiting")).first()[0]
-        if not most:
-            return roots
-        share += (1 - share) * min(1, drawn / most)
-        upto = int(share * (1 << 64)).to_bytes(9, "big")[1:] if drawn < most and share < 1 else b"\xff" * 17  # above every digest
-        turn = outside.where(F.col("text") < F.lit(upto)).select(
-            "bucket", F.col("text").alias("drawn"), F.col("own").alias("drawn_root")
-        )
-        members = placed.join(waiting, "bucket", "left_semi")
-        pairs = members.join(turn, "bucket").where(
-            "own <> drawn_root and text <> center and (own = main or text > drawn)"
-        )
-        pairs = materialize(pairs.select("text", F.col("drawn").alias("center")).distinct(), "outside-pairs")
-        links = materialize(_verified(pairs, contents), "outside-links")
-        if not links.isEmpty():
-            roots = components(roots.select("node", "root").union(links))
-        members, drawn_to, drawn = members.select("bucket", "text"), upto, drawn * FIRST_DRAWN
+    held = contents.join(texts, "text", "left_semi").withColumn("shingles", F.array_distinct("shingles"))
+    held = held.select("text", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = held.join(shared, "shingle").groupBy("text", "size").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
+    )
+    alone = F.col("size") - F.size("ranked")
+    selected = F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6).cast("int") + 1
+    chosen = F.slice("ranked", F.lit(1), F.greatest(selected - alone, F.lit(0)))
+    return ranked.select("text", "size", alone.alias("alone"), F.posexplode(chosen).alias("at", "chosen")).select(
+        "text", "size", (F.col("alone") + F.col("at")).alias("place"), "chosen.shingle"
+    )
+
+
+def _apart_but_close(texts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Pairs of texts in different groups that may be similar by their rarest shingles.
+
+    The first shingle that two texts share bounds what they can share in all:
+    what follows it in either text.
+    """
+    rare = materialize(_rarest_shingles(texts, contents).join(texts, "text"), "rarest-shingles")
+    outside = rare.where("outside").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("text", "own", "size", "place"))
+    )
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    needed = (F.col("size") + F.col("other_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    once = ~F.col("outside") | (F.col("text") < F.col("other_text"))
+    pairs = rare.join(outside, "shingle").where((F.col("own") != F.col("other_own")) & once & (most >= needed))
+    return pairs.select("text", F.col("other_text").alias("center")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,7 +255,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     more = materialize(_verified(apart.join(closest, ["text", "center"], "left_anti"), contents), "more-links")
     roots = components(links.union(more)) if not more.isEmpty() else roots
-    roots = _connected(crowded, centers, contents, roots)
+    texts_apart = materialize(_split_buckets(crowded, centers, roots), "split-buckets")
+    last = materialize(_verified(materialize(_apart_but_close(texts_apart, contents), "close-texts"), contents), "last-links")
+    roots = components(roots.select("node", "root").union(last)) if not last.isEmpty() else roots
 
     counted = rows.groupBy("text").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     rooted = counted.join(roots.withColumnRenamed("node", "text"), "text", "left").select(
