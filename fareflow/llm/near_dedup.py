@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from fareflow.llm.alignment import aligned_similarity
 from fareflow.llm.components import components
-from fareflow.llm.slots import SLOT_BITS, used_slots
+from fareflow.llm.slots import SLOT_BITS, is_used, slot_of, used_slots
 from fareflow.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -156,7 +156,8 @@ def _buckets(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members (``bucket``, ``text``, ``size``) of all buckets with several texts, and each bucket's ``center``."""
     members = distinct.select("text", F.explode("keys").alias("bucket"))
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
-    crowded = materialize(members.join(sizes, "bucket"), "buckets")
+    shared = members.where(is_used(used_slots(sizes, slot_of("bucket")), slot_of("bucket")))  # most buckets have one text
+    crowded = materialize(shared.join(sizes, "bucket"), "buckets")
     standing = materialize(crowded.groupBy("text").agg(F.sum("size").alias("standing")), "standing")
     ranked = crowded.join(standing, "text")
     centers = materialize(
