@@ -208,6 +208,7 @@ def closest(text: Column, model: LanguageModel) -> Column:
         lengths = np.concatenate([model.code_lengths(part) for part in text_slices(filled)])
         size = np.maximum(pc.binary_length(filled).to_numpy(zero_copy_only=False), 1)
         names = pa.array(np.array(model.languages, object)[lengths.argmin(axis=1)], pa.string())
+        pa.default_memory_pool().release_unused()  # Spark reuses workers for stages that need the memory
         return pa.StructArray.from_arrays(
             [names, pa.array(lengths.min(axis=1) / size)], ["language", "bits"], mask=pc.invert(letters)
         )

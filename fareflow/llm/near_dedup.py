@@ -109,6 +109,7 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
             names=["id", "text", "keys"],
         )
+        pa.default_memory_pool().release_unused()  # Spark reuses workers for stages that need the memory
 
 
 def _slot(digest: bytes) -> int:

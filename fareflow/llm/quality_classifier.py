@@ -183,6 +183,8 @@ def quality(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts), pa.float64())
+        scores = pa.array(model.scores(texts), pa.float64())
+        pa.default_memory_pool().release_unused()  # Spark reuses workers for stages that need the memory
+        return scores
 
     return score(text)
