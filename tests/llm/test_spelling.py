@@ -69,3 +69,14 @@ def test_odd_texts_and_no_words(spark):
     assert Counter(r["word"] for r in words.collect()) == Counter(runs)
     assert found_in(spelling.spelling_variants(words).collect()) == expected(runs)
     assert spelling.spelling_variants(words.where("false")).count() == 0
+
+
+def test_no_join_sends_a_vocabulary_to_every_machine(spark, tmp_path, capsys):
+    """Stored words look small; their number, not their size on disk, decides what they take in memory."""
+    spark.createDataFrame([("kitten", 40), ("kittens", 6)], "word string, n long").write.parquet(str(tmp_path / "words"))
+    words = spark.read.parquet(str(tmp_path / "words"))
+    occurrences = words.select("word", F.explode(F.sequence(F.lit(1), "n")))
+    for joined in (spelling._grams(words), spelling.near_words(words), spelling.spelling_variants(occurrences)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
