@@ -2,6 +2,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,24 @@ def test_language_of_odd_documents(spark, documents):
     assert unlabelled.classify(pa.array(["text"])).to_pylist() == [{"language": "und", "score": 0.0}]
 
 
+def test_languages_are_learnt_from_all_texts(spark):
+    """A byte that follows a context 5,000 times and no other ever does has a chance of 5,000 in 5,001."""
+    texts = spark.range(5_000).selectExpr("id as doc_id", "'a' as text", "'x' as lang")
+    bits = language_id.train(texts).code_lengths(pa.array(["a"]))[0, 0]
+    assert bits == pytest.approx(math.log2(5_001 / 5_000), rel=0.01)
+
+
+def test_usual_bits_are_the_median_of_all_measured_texts(spark):
+    dice = random.Random(5)
+    rows = [(i, "".join(dice.choices("abcdefgh ", k=dice.randrange(20, 90))), "x") for i in range(4_000)]
+    held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i, *_ in rows]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(texts.where("crc32(cast(doc_id as string)) % 5 <> 0"))
+    measured = [text for (_, text, _), out in zip(rows, held_out) if out]
+    bits = sorted(model.code_lengths(pa.array(measured))[:, 0] / [len(text) for text in measured])
+    assert language_id.usual_bits(texts) == {"x": pytest.approx(bits[(len(bits) - 1) // 2], rel=1e-9)}
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = queries.score_document_quality(spark, folder).where("held_out")
